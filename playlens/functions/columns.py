@@ -170,3 +170,10 @@ def dominant_labels(counts: dict[str, str | Column], order: list[str]) -> Column
     parts = [F.when((cs[k] == top) & (top > 0), F.lit(k)) for k in order]
     joined = F.concat_ws("/", *parts)
     return F.when(top > 0, joined)
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp-without-zone literal from a date, datetime or ISO text (zone-independent)."""
+    text = value.isoformat(sep=" ") if hasattr(value, "hour") else f"{value} 00:00:00" if hasattr(value, "year") \
+        else str(value)
+    return F.lit(text).cast("timestamp_ntz")
