@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions import columns as C
+from playlens.functions.countries import canonical_country
 from playlens.operators.joins import broadcast_if_small
 
 PCT = "video_watched_percentage"
@@ -91,3 +92,20 @@ def catalog_orphan_videos(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     return (orphans.withColumn("_key", F.lower(F.trim("video_name")))
             .join(broadcast_if_small(near), "_key", "left")
             .select("video_name", "plays", "users", "near_match_class_id"))
+
+
+def country_normalization(plays: DataFrame, members: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every distinct free-text country with its canonical country and where it occurs.
+
+    Each source is first reduced to its distinct texts with counts, so the
+    union and the mapping work on a handful of rows per spelling.
+    """
+    def counts(df: DataFrame, column: str, name: str) -> DataFrame:
+        return (df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("country_text"))
+                .agg(F.count(F.lit(1)).alias(name)))
+
+    parts = [counts(plays, "user_country", "plays"), counts(members, "country", "members"),
+             counts(updates, "country", "updates")]
+    merged = parts[0].join(parts[1], "country_text", "full").join(parts[2], "country_text", "full")
+    return merged.select("country_text", canonical_country("country_text").alias("canonical_country"),
+                         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("plays", "members", "updates")])

@@ -90,3 +90,10 @@ SELECT CAST(received_at AS DATE) AS received_date, count(*) AS rows,
        count(*) FILTER (WHERE received_at > first_at) AS repeats_resent
 FROM r GROUP BY 1
 """
+
+
+def country_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical country for every free-text country of plays, members and member changes."""
+    return quality.country_normalization(read_table(spark, tables_dir, "video_watched"),
+                                         read_table(spark, tables_dir, "members"),
+                                         read_table(spark, tables_dir, "member_updates"))
