@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlens.functions.columns import round_half_even
+
 PCT = "video_watched_percentage"
 
 
@@ -82,3 +84,29 @@ def date_range(df: DataFrame, date: str = "event_date") -> DataFrame:
 
 def mean_engagement(df: DataFrame) -> DataFrame:
     return df.agg(F.avg(PCT).alias("mean_watched"), F.avg("video_rating").alias("mean_rating"))
+
+
+def filter_threshold(df: DataFrame, column: str, minimum: float) -> DataFrame:
+    """Rows with ``column >= minimum``; nulls never pass."""
+    return df.where(F.col(column) >= minimum)
+
+
+def threshold_reach(df: DataFrame, thresholds: Sequence[float] = (0.9, 0.8, 0.5), user: str = "user_id"
+                    ) -> DataFrame:
+    """Share of users with at least one play at or above each threshold (one row)."""
+    per_user = df.where(F.col(user).isNotNull()).groupBy(user).agg(F.max(PCT).alias("best"))
+    n = F.count(F.lit(1))
+    return per_user.agg(*[F.try_divide(F.count_if(F.col("best") >= t), n).cast("double")
+                          .alias(f"reach_{int(round(t * 100))}") for t in thresholds])
+
+
+def plays_per_user_stats(df: DataFrame, q: float = 0.9, user: str = "user_id") -> DataFrame:
+    """Mean and interpolated ``q`` percentile of plays per non-null user (one row)."""
+    per_user = df.where(F.col(user).isNotNull()).groupBy(user).agg(F.count(F.lit(1)).alias("plays"))
+    return per_user.agg(F.avg("plays").alias("mean_plays_per_user"),
+                        F.percentile("plays", F.lit(q)).alias("p90_plays_per_user"))
+
+
+def percent_of_total(part, total, digits: int = 1):
+    """``part / total * 100`` rounded with ties to even; null when total is 0."""
+    return round_half_even(F.try_divide(part, total) * 100, digits)
