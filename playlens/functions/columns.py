@@ -66,7 +66,9 @@ def is_missing(c: str | Column, data_type: str) -> Column:
 def parse_play_date(text: str | Column) -> Column:
     """Date from 'YYYY-MM-DD' or 'YYYY-MM-DD HH:MM:SS' text; null otherwise."""
     t = null_if_marker(text)
-    return F.when(t.rlike(DATE_TEXT_PATTERN), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+    # The pattern fixes the shape, so a plain cast of the first ten characters
+    # parses it; try_cast gives null for impossible dates such as 2024-02-30.
+    return F.when(t.rlike(DATE_TEXT_PATTERN), F.substring(t, 1, 10).try_cast("date"))
 
 
 def is_malformed_date(text: str | Column) -> Column:

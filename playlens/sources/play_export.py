@@ -9,9 +9,10 @@ deliveries of the same play. Ingest
 3. sets aside rows whose date text is present but malformed (quarantine),
 4. keeps one row per ``event_id``: the first delivery (least ``received_at``).
 
-Steps 1-3 are a projection fused into the scan stage. Step 4 is the only
-shuffle: the rows are hash-partitioned by ``event_id`` and Spark's window
-group limit keeps the first delivery, pre-filtering on the map side.
+Step 4 needs the rows hash-partitioned by ``event_id``; that is the only
+shuffle. It is placed before steps 1-3 so that the per-row parsing runs in
+the many post-shuffle tasks, and the first-delivery window then reuses the
+partitioning (sort within partitions, no second exchange).
 """
 
 from __future__ import annotations
@@ -62,8 +63,14 @@ def quarantined_plays(raw: DataFrame) -> DataFrame:
 
 
 def ingest_play_export(raw: DataFrame) -> DataFrame:
-    """Typed play table: one row per event_id among rows with a usable date."""
-    typed = normalize_plays(raw).where(~F.col("_malformed")).drop("_malformed")
+    """Typed play table: one row per event_id among rows with a usable date.
+
+    The rows are hash-partitioned by event_id first: the de-duplication needs
+    that shuffle anyway, and doing it before the per-row parsing spreads the
+    parsing over every core even when the export arrives as a few large
+    files; the later window reuses the partitioning without a second shuffle.
+    """
+    typed = normalize_plays(raw.repartition("event_id")).where(~F.col("_malformed")).drop("_malformed")
     return first_delivery(typed)
 
 
