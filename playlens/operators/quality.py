@@ -109,3 +109,10 @@ def country_normalization(plays: DataFrame, members: DataFrame, updates: DataFra
     merged = parts[0].join(parts[1], "country_text", "full").join(parts[2], "country_text", "full")
     return merged.select("country_text", canonical_country("country_text").alias("canonical_country"),
                          *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("plays", "members", "updates")])
+
+
+def plays_by_country(plays: DataFrame) -> DataFrame:
+    """Plays, distinct users and mean watched fraction per canonical country (null: unknown)."""
+    return (plays.groupBy(canonical_country("user_country").alias("country"))
+            .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("users"),
+                 F.avg(PCT).alias("mean_watched")))

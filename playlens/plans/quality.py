@@ -97,3 +97,26 @@ def country_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.country_normalization(read_table(spark, tables_dir, "video_watched"),
                                          read_table(spark, tables_dir, "members"),
                                          read_table(spark, tables_dir, "member_updates"))
+
+
+def plays_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays, users and mean watched fraction per canonical member country."""
+    return quality.plays_by_country(plays(spark, tables_dir))
+
+
+PLAYS_BY_COUNTRY_SQL = PLAYS_CTE + """
+, k AS (
+  SELECT *, lower(translate(trim(regexp_replace(split_part(regexp_replace(user_country, '^[\\s\\xa0]+|[\\s\\xa0]+$', '', 'g'),
+          ',', -1), '^[\\s\\xa0]+|[\\s\\xa0]+$', '', 'g')),
+          'áàâäãéèêëíìîïóòôöõúùûüñçÁÀÂÄÃÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇ', 'aaaaaeeeeiiiiooooouuuuncAAAAAEEEEIIIIOOOOOUUUUNC')) AS key
+  FROM ingested
+)
+SELECT CASE WHEN user_country IS NULL OR key IN ('unknown', 'desconocido', 'n/a', 'na', 'none', 'null', '') THEN NULL
+            WHEN key IN ('us', 'usa', 'u.s.', 'u.s.a.', 'united states', 'united states of america', 'eeuu',
+                         'estados unidos') THEN 'United States'
+            WHEN key IN ('espana', 'spain') THEN 'Spain'
+            WHEN key IN ('brasil', 'brazil') THEN 'Brazil'
+            ELSE upper(substr(key, 1, 1)) || substr(key, 2) END AS country,
+       count(*) AS plays, count(DISTINCT user_id) AS users, avg(video_watched_percentage) AS mean_watched
+FROM k GROUP BY 1
+"""
