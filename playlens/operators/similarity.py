@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.operators.joins import broadcast_if_small
+from playlens.sources.workspace import shared_dir
 
 # Users per block of the co-watching product, and per dense chunk inside a block.
 USERS_PER_BLOCK = 50_000
@@ -30,12 +31,15 @@ def _video_index(pairs: DataFrame) -> DataFrame:
 
 
 def co_watch_counts(pairs: DataFrame, users_per_block: int = USERS_PER_BLOCK) -> DataFrame:
-    """(a, b, co_users) for video indices a != b watched by at least one common user,
-    plus (a, a, users_a) on the diagonal. ``pairs`` holds distinct (user_id, v)."""
-    n_users = pairs.select("user_id").distinct().count()
-    blocks = max(1, -(-n_users // users_per_block))
-    n_videos = pairs.agg(F.max("v")).first()[0]
-    n_videos = 0 if n_videos is None else int(n_videos) + 1
+    """(a, b, co_users) for video indices a != b watched by at least one common user.
+
+    ``pairs`` holds distinct (user_id, v)."""
+    sizes = pairs.agg(F.approx_count_distinct("user_id").alias("users"), F.max("v").alias("v")).first()
+    n_users = sizes["users"] or 0
+    # At least one block per core, so the product never runs in a single task.
+    parallelism = pairs.sparkSession.sparkContext.defaultParallelism
+    blocks = max(parallelism, -(-n_users // users_per_block))
+    n_videos = 0 if sizes["v"] is None else int(sizes["v"]) + 1
     keyed = pairs.withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(blocks)))
 
     def block_product(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -48,6 +52,7 @@ def co_watch_counts(pairs: DataFrame, users_per_block: int = USERS_PER_BLOCK) ->
             m = np.zeros((min(USERS_PER_CHUNK, len(users) - lo), n_videos), dtype=np.float32)
             m[u_idx[sel] - lo, v_idx[sel]] = 1.0
             prod += m.T @ m
+        np.fill_diagonal(prod, 0.0)
         a, b = np.nonzero(prod)
         return pd.DataFrame({"a": a.astype("int32"), "b": b.astype("int32"),
                              "co": prod[a, b].round().astype("int64")})
@@ -58,15 +63,18 @@ def co_watch_counts(pairs: DataFrame, users_per_block: int = USERS_PER_BLOCK) ->
 
 def co_watched_videos(plays: DataFrame, k: int = 10) -> DataFrame:
     """For each video, the k other videos most often watched by the same users."""
+    shared_dir(plays.sparkSession)
+    # The distinct (user, title) pairs feed the sizing steps and the product:
+    # checkpoint them once so the plays are not recomputed for each.
     pairs0 = (plays.where(F.col("user_id").isNotNull() & F.col("video_name").isNotNull())
-              .select("user_id", "video_name").distinct())
+              .select("user_id", "video_name").distinct().checkpoint(eager=True))
     index = broadcast_if_small(_video_index(pairs0))
     pairs = pairs0.join(index, "video_name").select("user_id", "v")
-    counts = co_watch_counts(pairs)
-    diag = counts.where(F.col("a") == F.col("b")).select(F.col("a").alias("v"), F.col("co_users").alias("n"))
-    off = counts.where((F.col("a") != F.col("b")) & (F.col("co_users") >= 1))
-    na = diag.select(F.col("v").alias("a"), F.col("n").alias("users_a"))
-    nb = diag.select(F.col("v").alias("b"), F.col("n").alias("users_b"))
+    off = co_watch_counts(pairs)
+    # Users per video: a small aggregate (one row per title), broadcast for both sides.
+    users = broadcast_if_small(pairs.groupBy("v").agg(F.count(F.lit(1)).alias("n")))
+    na = users.select(F.col("v").alias("a"), F.col("n").alias("users_a"))
+    nb = users.select(F.col("v").alias("b"), F.col("n").alias("users_b"))
     names_a = index.select(F.col("v").alias("a"), F.col("video_name").alias("video_a"))
     names_b = index.select(F.col("v").alias("b"), F.col("video_name").alias("video_b"))
     scored = (off.join(na, "a").join(nb, "b").join(names_a, "a").join(names_b, "b")

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session settings."""
     conf = spark.conf.get("spark.checkpoint.dir", None)
+    existing = spark.sparkContext.getCheckpointDir()
     if conf:
+        if not existing:
+            spark.sparkContext.setCheckpointDir(conf)
         return conf.rstrip("/")
-    existing = spark.sparkContext.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
     master = spark.sparkContext.master
