@@ -35,10 +35,14 @@ def check_schema(stored: T.StructType, declared: T.StructType, source: str = "")
 
 
 def read_parquet_checked(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
-    """Read Parquet with a declared schema; fail on missing or mistyped columns."""
-    stored = spark.read.parquet(path).schema
-    check_schema(stored, declared, path)
-    return spark.read.schema(declared).parquet(path)
+    """Read Parquet with a declared schema; fail on missing or mistyped columns.
+
+    The files are listed once: the stored schema is checked against the
+    declared one and the declared columns are selected, in declared order.
+    """
+    df = spark.read.parquet(path)
+    check_schema(df.schema, declared, path)
+    return df.select(*[f.name for f in declared.fields])
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
