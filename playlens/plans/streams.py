@@ -127,8 +127,11 @@ FROM i LEFT JOIN k USING (impression_id) GROUP BY 1
 
 
 def stream_sessionize_app_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sessions of app activity separated by more than 30 idle minutes."""
-    return sessions.sessionize(read_table(spark, tables_dir, "app_events"))
+    """Sessions of app activity separated by more than 30 idle minutes, kept by a stream."""
+    out = run_dir(spark, "stream_sessionize_app_events")
+    stream = read_stream(spark, table_path(tables_dir, "app_events"), APP_EVENTS)
+    _wait(jobs.sessionize_stream(stream, f"{out}/events", f"{out}/sessions", f"{out}/checkpoint"))
+    return jobs.read_sessions(spark, f"{out}/sessions")
 
 
 _SESSIONS_CTE = """
@@ -148,8 +151,8 @@ STREAM_SESSIONIZE_APP_EVENTS_SQL = _SESSIONS_CTE + "\nSELECT * FROM sessions"
 
 
 def session_stats_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily session volume, mean events and mean length of sessions."""
-    return sessions.session_stats_daily(stream_sessionize_app_events(spark, tables_dir))
+    """Daily session volume, mean events and mean length of sessions (sessions computed in batch)."""
+    return sessions.session_stats_daily(sessions.sessionize(read_table(spark, tables_dir, "app_events")))
 
 
 SESSION_STATS_DAILY_SQL = _SESSIONS_CTE + """

@@ -12,11 +12,14 @@ after a failure changes nothing. Results do not depend on batch sizes.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlens.functions import columns as C
+from playlens.operators.sessions import sessionize
 from playlens.operators.temporal import PCT
 from playlens.sources import play_export
 from playlens.streaming.sinks import UpdateLog, append_new_keys, read_if_exists
@@ -75,8 +78,7 @@ def play_loader(table: str, quarantine: str, stats_log: UpdateLog | None = None)
 def incremental_play_load(stream: DataFrame, table: str, quarantine: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Keep the typed play table current from the raw export stream, exactly once."""
-    return _start(stream, checkpoint, play_loader(table, quarantine), available_now=available_now,
-                  name=None)
+    return _start(stream, checkpoint, play_loader(table, quarantine), available_now=available_now)
 
 
 def read_play_table(spark: SparkSession, table: str) -> DataFrame:
@@ -230,3 +232,92 @@ def read_ctr_by_hour(spark: SparkSession, out: str) -> DataFrame:
         per = imps.join(counts, "hour_start", "left").withColumn("clicked", F.coalesce("clicked", F.lit(0)))
     return per.select("hour_start", "impressions", F.col("clicked").cast("bigint"),
                       (F.col("clicked") / F.col("impressions")).alias("ctr"))
+
+
+# ---------------------------------------------------------------- sessions
+
+SESSION_KEYS = ["user_id", "session_start"]
+
+
+def _latest_sessions(spark: SparkSession, log_path: str, min_end_date=None) -> DataFrame | None:
+    log = read_if_exists(spark, log_path)
+    if log is None:
+        return None
+    if min_end_date is not None:
+        log = log.where(F.col("end_date") >= F.lit(min_end_date))
+    latest = log.groupBy(*SESSION_KEYS).agg(F.max_by(F.struct(*[c for c in log.columns if c not in SESSION_KEYS]),
+                                                     F.col("_batch")).alias("s"))
+    return latest.select(*SESSION_KEYS, "s.*").where(~F.col("deleted"))
+
+
+def session_maintainer(events_table: str, log_path: str, gap_minutes: int = 30):
+    """foreachBatch function keeping the session table current as events arrive.
+
+    New events are stored once (by event id). For each user touched by the
+    batch, the sessions within ``gap_minutes`` of a new event are affected: a
+    late event can extend a session, reopen a closed one or merge two. The
+    affected time range of each user is re-sessionised from the stored
+    events; recomputed sessions are written as upserts and sessions that no
+    longer exist as tombstones, tagged with the batch id, so a replayed batch
+    writes the same rows again and changes nothing.
+    """
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = (batch.where(F.col("user_id").isNotNull()).dropDuplicates(["event_id"])
+                 .select("event_id", "user_id", "event_time", "platform",
+                         F.to_date("event_time").alias("event_date"))).persist()
+        bounds = fresh.agg(F.min("event_time").alias("lo")).first()
+        if bounds["lo"] is None:
+            fresh.unpersist()
+            return
+        append_new_keys(fresh, events_table, "event_id", partition_by="event_date")
+        lowest_end = (bounds["lo"] - dt.timedelta(minutes=gap_minutes)).date()
+        current = _latest_sessions(spark, log_path, lowest_end)
+        per_user = fresh.groupBy("user_id").agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))
+        if current is not None:
+            f = fresh.select("user_id", F.col("event_time").alias("t"))
+            hit = (current.join(f, "user_id")
+                   .where((F.col("t") >= F.col("session_start") - gap) & (F.col("t") <= F.col("session_end") + gap))
+                   .groupBy("user_id").agg(F.min("session_start").alias("s_lo"), F.max("session_end").alias("s_hi")))
+            per_user = (per_user.join(hit, "user_id", "left")
+                        .select("user_id", F.least("lo", F.coalesce("s_lo", "lo")).alias("lo"),
+                                F.greatest("hi", F.coalesce("s_hi", "hi")).alias("hi")))
+        per_user = per_user.persist()
+        span = per_user.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+        stored = (spark.read.parquet(events_table)
+                  .where(F.col("event_date").between(F.lit(span["lo"].date()), F.lit(span["hi"].date()))))
+        in_range = (stored.join(per_user, "user_id")
+                    .where((F.col("event_time") >= F.col("lo")) & (F.col("event_time") <= F.col("hi")))
+                    .select("event_id", "user_id", "event_time", "platform"))
+        redone = sessionize(in_range, gap_minutes).persist()
+        upserts = redone.withColumn("deleted", F.lit(False))
+        cols = ["user_id", "session_start", "session_end", "events", "duration_seconds", "platforms", "deleted"]
+        rows = upserts.select(*cols)
+        if current is not None:
+            old = (current.join(per_user, "user_id")
+                   .where((F.col("session_start") <= F.col("hi")) & (F.col("session_end") >= F.col("lo")))
+                   .select(*SESSION_KEYS, "session_end", "events", "duration_seconds", "platforms"))
+            gone = (old.join(redone.select(*SESSION_KEYS), SESSION_KEYS, "left_anti")
+                    .withColumn("deleted", F.lit(True)).select(*cols))
+            rows = rows.unionByName(gone)
+        (rows.withColumn("end_date", F.to_date("session_end")).withColumn("_batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").partitionBy("end_date").parquet(log_path))
+        redone.unpersist()
+        per_user.unpersist()
+        fresh.unpersist()
+
+    return run
+
+
+def sessionize_stream(stream: DataFrame, events_table: str, sessions: str, checkpoint: str,
+                      available_now: bool = True, gap_minutes: int = 30) -> StreamingQuery:
+    """Maintain the session table from the analytics stream (late events merge sessions)."""
+    return _start(stream, checkpoint, session_maintainer(events_table, sessions, gap_minutes),
+                  available_now=available_now)
+
+
+def read_sessions(spark: SparkSession, sessions: str) -> DataFrame:
+    latest = _latest_sessions(spark, sessions)
+    return latest.select("user_id", "session_start", "session_end", "events", "duration_seconds", "platforms")

@@ -68,3 +68,12 @@ def test_event_counts_do_not_depend_on_batches(spark, sf001):
     for q in jobs.daily_event_counts(stream, f"{out}/counts", f"{out}/late", f"{out}/ck"):
         q.awaitTermination()
     assert_same(jobs.read_daily_event_counts(spark, f"{out}/counts"), streams.STREAM_DAILY_EVENT_COUNTS_SQL, sf001)
+
+
+def test_sessions_from_a_stream_with_late_events_equal_batch(spark, sf001):
+    feed = _arrival_files(spark, sf001, "app_events", 6)
+    out = tempfile.mkdtemp(prefix="sessions-")
+    for _ in range(2):  # stop and restart from the same checkpoint
+        stream = read_stream(spark, f"{feed}/*", APP_EVENTS, max_files_per_trigger=2)
+        jobs.sessionize_stream(stream, f"{out}/events", f"{out}/sessions", f"{out}/ck").awaitTermination()
+    assert_same(jobs.read_sessions(spark, f"{out}/sessions"), streams.STREAM_SESSIONIZE_APP_EVENTS_SQL, sf001)
