@@ -77,3 +77,41 @@ def test_sessions_from_a_stream_with_late_events_equal_batch(spark, sf001):
         stream = read_stream(spark, f"{feed}/*", APP_EVENTS, max_files_per_trigger=2)
         jobs.sessionize_stream(stream, f"{out}/events", f"{out}/sessions", f"{out}/ck").awaitTermination()
     assert_same(jobs.read_sessions(spark, f"{out}/sessions"), streams.STREAM_SESSIONIZE_APP_EVENTS_SQL, sf001)
+
+
+def _arrival_files_by(spark, tables_dir: str, name: str, column: str, parts: int) -> str:
+    """Copy a table into ``parts`` files ordered by ``column``, as a feed would deliver it."""
+    folder = tempfile.mkdtemp(prefix=f"{name}-feed-")
+    df = read_table(spark, tables_dir, name)
+    lo, hi = df.agg(F.min(column), F.max(column)).first()
+    step = (hi - lo) / parts
+    for i in range(parts):
+        a, b = lo + step * i, lo + step * (i + 1)
+        cond = (F.col(column) >= F.lit(a)) & ((F.col(column) < F.lit(b)) if i < parts - 1 else F.lit(True))
+        df.where(cond).coalesce(1).write.parquet(f"{folder}/part={i:03d}")
+    return folder
+
+
+def test_hourly_users_and_error_rates_in_small_batches(spark, sf001):
+    feed = _arrival_files(spark, sf001, "app_events", 5)
+    out = tempfile.mkdtemp(prefix="hourly-")
+    for _ in range(2):
+        s1 = read_stream(spark, f"{feed}/*", APP_EVENTS, max_files_per_trigger=1)
+        jobs.hourly_active_users(s1, f"{out}/hours", f"{out}/ck_hours").awaitTermination()
+        s2 = read_stream(spark, f"{feed}/*", APP_EVENTS, max_files_per_trigger=1)
+        jobs.error_rate_by_platform(s2, f"{out}/rates", f"{out}/ck_rates").awaitTermination()
+    assert_same(jobs.read_hourly_active_users(spark, f"{out}/hours"), streams.STREAM_HOURLY_ACTIVE_USERS_SQL, sf001)
+    assert_same(jobs.read_error_rate_by_platform(spark, f"{out}/rates"),
+                streams.STREAM_ERROR_RATE_BY_PLATFORM_SQL, sf001)
+
+
+def test_ctr_join_across_batches(spark, sf001):
+    imps = _arrival_files_by(spark, sf001, "rec_impressions", "served_at", 6)
+    clicks = _arrival_files_by(spark, sf001, "rec_clicks", "clicked_at", 6)
+    out = tempfile.mkdtemp(prefix="ctr-")
+    from playlens.sources.schemas import REC_CLICKS, REC_IMPRESSIONS
+    i = read_stream(spark, f"{imps}/*", REC_IMPRESSIONS, max_files_per_trigger=1)
+    c = read_stream(spark, f"{clicks}/*", REC_CLICKS, max_files_per_trigger=1)
+    for q in jobs.ctr_by_hour(i, c, f"{out}/ctr", f"{out}/ck"):
+        q.awaitTermination()
+    assert_same(jobs.read_ctr_by_hour(spark, f"{out}/ctr"), streams.STREAM_CTR_BY_HOUR_SQL, sf001)
