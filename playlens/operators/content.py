@@ -153,3 +153,12 @@ def trending_videos_hourly(df: DataFrame, k: int = 3) -> DataFrame:
     return (per.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)
             .select("event_date", "event_hour", "rank", "video_name", "plays"))
+
+
+def completion_by_length(df: DataFrame) -> DataFrame:
+    """Per exact video length: plays, mean watched fraction and share of plays watched to the end."""
+    p = F.col(PCT)
+    return (df.where(F.col("video_length_min").isNotNull())
+            .groupBy(F.col("video_length_min").alias("length_min"))
+            .agg(F.count(F.lit(1)).alias("plays"), F.avg(p).alias("mean_watched"),
+                 F.try_divide(F.count_if(p >= 1), F.count(p)).cast("double").alias("completion_rate")))

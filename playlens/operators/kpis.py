@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.columns import round_half_even
+from playlens.functions.columns import round_half_even, week_start
 
 PCT = "video_watched_percentage"
 
@@ -110,3 +110,23 @@ def plays_per_user_stats(df: DataFrame, q: float = 0.9, user: str = "user_id") -
 def percent_of_total(part, total, digits: int = 1):
     """``part / total * 100`` rounded with ties to even; null when total is 0."""
     return round_half_even(F.try_divide(part, total) * 100, digits)
+
+
+def weekly_kpis(df: DataFrame, q: float = 0.9, thresholds: Sequence[float] = (0.9, 0.8, 0.5),
+                user: str = "user_id") -> DataFrame:
+    """The headline figures per Monday week: two aggregation levels, (week, user) then week."""
+    dated = df.where(F.col("event_date").isNotNull())
+    per = (dated.groupBy(week_start("event_date").alias("week_start"), user)
+           .agg(F.count(F.lit(1)).alias("plays"), F.max(PCT).alias("best"),
+                F.sum(PCT).alias("s_pct"), F.count(PCT).alias("n_pct"),
+                F.sum("video_rating").alias("s_rating"), F.count("video_rating").alias("n_rating")))
+    has_user = F.col(user).isNotNull()
+    n = F.count_if(has_user)
+    return per.groupBy("week_start").agg(
+        n.alias("users"), F.sum("plays").alias("plays"),
+        F.avg(F.when(has_user, F.col("plays"))).alias("mean_plays_per_user"),
+        F.percentile(F.when(has_user, F.col("plays")), F.lit(q)).alias("p90_plays_per_user"),
+        (F.sum("s_pct") / F.sum("n_pct")).alias("mean_watched"),
+        (F.sum("s_rating") / F.sum("n_rating")).alias("mean_rating"),
+        *[F.try_divide(F.count_if(has_user & (F.col("best") >= t)), n).cast("double")
+          .alias(f"reach_{int(round(t * 100))}") for t in thresholds])

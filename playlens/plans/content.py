@@ -132,3 +132,16 @@ FROM (SELECT event_date, event_hour, video_name, count(*) AS plays FROM ingested
       WHERE event_date IS NOT NULL AND event_hour IS NOT NULL AND video_name IS NOT NULL GROUP BY 1, 2, 3)
 QUALIFY rank <= 3
 """
+
+
+def video_completion_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays, mean watched fraction and completion rate per video length."""
+    return content.completion_by_length(plays(spark, tables_dir))
+
+
+VIDEO_COMPLETION_BY_LENGTH_SQL = PLAYS_CTE + """
+SELECT video_length_min AS length_min, count(*) AS plays, avg(video_watched_percentage) AS mean_watched,
+       CAST(count(*) FILTER (WHERE video_watched_percentage >= 1) AS DOUBLE)
+         / nullif(count(video_watched_percentage), 0) AS completion_rate
+FROM ingested WHERE video_length_min IS NOT NULL GROUP BY 1
+"""
