@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions import columns as C
 from playlens.operators.joins import scalar_row
+from playlens.sources.workspace import shared_dir
 
 PCT = "video_watched_percentage"
 PSI_FLOOR = 0.000001
@@ -40,16 +41,20 @@ def active_periods(df: DataFrame, period_days: int, user: str = "user_id"):
     """Distinct (user, period) pairs, and the index of the last complete period.
 
     Periods are blocks of ``period_days`` days from the least date; returns
-    (pairs, first_date, last_complete_period) with pairs holding ``p``.
+    (pairs, first_date, last_complete_period) with pairs holding ``p``. The
+    distinct (user, date) pairs, far fewer than the plays, are checkpointed
+    once so that the date bounds and the periods do not recompute the plays.
     """
-    known = df.where(F.col(user).isNotNull() & F.col("event_date").isNotNull())
-    bounds = scalar_row(known.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")))
+    shared_dir(df.sparkSession)
+    days = (df.where(F.col(user).isNotNull() & F.col("event_date").isNotNull())
+            .select(user, "event_date").distinct().checkpoint(eager=True))
+    bounds = scalar_row(days.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")))
     if bounds is None or bounds["lo"] is None:
         return None, None, -1
     lo, hi = bounds["lo"], bounds["hi"]
     last_complete = ((hi - lo).days + 1) // period_days - 1
     p = F.floor(F.datediff("event_date", F.lit(lo)) / period_days).cast("int")
-    pairs = known.select(user, p.alias("p")).distinct()
+    pairs = days.select(user, p.alias("p")).distinct()
     return pairs, lo, last_complete
 
 
