@@ -123,8 +123,12 @@ def engagement_band_order(pct: str | Column) -> Column:
 
 
 def label_of(order: str | Column, labels: list[str]) -> Column:
-    """Label for a 1-based ordinal, from a fixed list."""
-    return F.element_at(F.array(*[F.lit(x) for x in labels]), col(order))
+    """Label for a 1-based ordinal, from a fixed list; null outside it."""
+    o = col(order)
+    expr = F.when(o == 1, F.lit(labels[0]))
+    for i, label in enumerate(labels[1:], start=2):
+        expr = expr.when(o == i, F.lit(label))
+    return expr
 
 
 def normalize_intensity(c: str | Column) -> Column:
