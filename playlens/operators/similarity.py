@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlens.operators.joins import broadcast_if_small
+from playlens.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from playlens.sources.workspace import shared_dir
 
 # Users per block of the co-watching product, and per dense chunk inside a block.
@@ -107,7 +107,9 @@ def popular_unwatched(plays: DataFrame, catalog: DataFrame, k: int = 5) -> DataF
     ranked = (active.join(title_plays, "video_name", "left")
               .withColumn("class_plays", F.coalesce("class_plays", F.lit(0)).cast("bigint"))
               .withColumn("crank", F.row_number().over(rank_w)))
-    ranked = broadcast_if_small(ranked)
+    # One row per active class: the size check runs on the catalogue, not on the plays.
+    if active.count() <= BROADCAST_MAX_ROWS:
+        ranked = F.broadcast(ranked)
     watched = known.where(F.col("video_name").isNotNull()).select("user_id", "video_name").distinct()
     excluded = (watched.join(ranked.select("video_name", "rhythm"), "video_name")
                 .join(fav, ["user_id", "rhythm"])
