@@ -78,18 +78,15 @@ def read_play_export(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet_checked(spark, path, VIDEO_WATCHED)
 
 
-def write_play_table(plays: DataFrame, path: str, mode: str = "errorifexists",
-                     files_per_date: int = 8) -> None:
+def write_play_table(plays: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the typed play table partitioned by event_date.
 
-    Rows are spread over ``files_per_date`` writer tasks per date (hash of
-    event_id), so one busy date never lands on a single task and a date
-    never fans out into one small file per upstream task. Size it to about
-    one writer task per gigabyte of a day's plays.
+    A rebalance by event_date lets adaptive execution size the writer tasks
+    from the data: small days share a task and a file, a very large or
+    skewed day is split over several tasks (advisory partition size), so the
+    table never gets one file per upstream task per day nor one task per day.
     """
-    salt = F.pmod(F.xxhash64("event_id"), F.lit(files_per_date))
-    (plays.repartition(F.col("event_date"), salt)
-     .write.mode(mode).partitionBy("event_date").parquet(path))
+    plays.hint("rebalance", "event_date").write.mode(mode).partitionBy("event_date").parquet(path)
 
 
 def read_play_table(spark: SparkSession, path: str) -> DataFrame:

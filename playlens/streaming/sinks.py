@@ -45,10 +45,11 @@ def append_new_keys(rows: DataFrame, path: str, key: str, partition_by: str | No
                 cond = cond | F.col(partition_by).isNull()
             existing = existing.where(cond)
         rows = rows.join(existing.select(key), key, "left_anti")
-    writer = rows.write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+        # Adaptive execution sizes the writer tasks per partition value.
+        rows.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+    else:
+        rows.write.mode("append").parquet(path)
 
 
 class UpdateLog:
