@@ -303,7 +303,7 @@ def session_maintainer(events_table: str, log_path: str, gap_minutes: int = 30):
                     .withColumn("deleted", F.lit(True)).select(*cols))
             rows = rows.unionByName(gone)
         (rows.withColumn("end_date", F.to_date("session_end")).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").partitionBy("end_date").parquet(log_path))
+         .hint("rebalance", "end_date").write.mode("append").partitionBy("end_date").parquet(log_path))
         redone.unpersist()
         per_user.unpersist()
         fresh.unpersist()
