@@ -106,3 +106,18 @@ def test_enriched_plays_use_profile_at_play_time(spark, sf001):
         want = None if prof is None else _norm(prof["plan"])
         assert r.plan == want, (r.event_id, r.plan, want)
     assert os.path.exists(sf001)
+
+
+def test_a_stopped_run_leaves_no_trace(spark, sf001):
+    mem = read_table(spark, sf001, "members")
+    upd = read_table(spark, sf001, "member_updates")
+    folder = tempfile.mkdtemp(prefix="members-")
+    table = M.MemberTable(spark, folder, mem)
+    first = upd.where(F.pmod(F.xxhash64("change_id"), F.lit(2)) == 0)
+    table.apply(first)
+    # A run that wrote its files but stopped before its commit row.
+    mem.limit(3).write.parquet(f"{folder}/versions/stopped-run/members")
+    assert table.current_version() == 1
+    table.apply(upd)
+    _check(_as_dict(table.members().toPandas()), replay(mem.toPandas(), upd.toPandas()))
+    assert table.current_version() == 2
