@@ -23,3 +23,15 @@ def test_spellings_map_to_one_country(spark):
     assert got["Brasil"] == "Brazil"
     assert got["NA"] is None and got[""] is None and got["Unknown"] is None and got[None] is None
     assert got["Narnia"] == "Narnia"
+
+
+def test_contains_filter_ignores_case_of_word_and_data(spark):
+    from playlens.operators.temporal import filter_contains
+    # Made-up country texts.
+    rows = [("Colombia",), ("Bogota, COLOMBIA",), (" colombia ",), ("PERÚ",), ("Perú",), ("Desconocido",), (None,)]
+    df = spark.createDataFrame(rows, "c string")
+    for word in ("Colombia", "COLOMBIA", "colombia"):
+        assert sorted(r.c for r in filter_contains(df, "c", word).collect()) == \
+            [" colombia ", "Bogota, COLOMBIA", "Colombia"]
+    assert sorted(r.c for r in filter_contains(df, "c", "perú").collect()) == ["PERÚ", "Perú"]
+    assert filter_contains(df, "c", "a.b").count() == 0
