@@ -4,7 +4,7 @@
 
 The first argument names a plan as ``<module>.<function>`` under
 ``playlens.plans``; the session comes from ``spark-submit`` or the
-environment (set ``spark.sql.session.timeZone=UTC``).
+environment.
 """
 
 from __future__ import annotations

@@ -88,8 +88,9 @@ def day_order(date: str | Column) -> Column:
 
 
 def week_start(date: str | Column) -> Column:
-    """Monday of the date's week."""
-    return F.date_trunc("week", col(date).cast("timestamp")).cast("date")
+    """Monday of the date's week (pure date arithmetic, independent of the session time zone)."""
+    d = col(date)
+    return F.date_sub(d, F.weekday(d))
 
 
 def contains_ignore_case(c: str | Column, word: str) -> Column:
@@ -183,3 +184,23 @@ def ntz_literal(value) -> Column:
     text = value.isoformat(sep=" ") if hasattr(value, "hour") else f"{value} 00:00:00" if hasattr(value, "year") \
         else str(value)
     return F.lit(text).cast("timestamp_ntz")
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock timestamp (no time zone involved)."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), col(ts))
+
+
+def hour_start(ts: str | Column) -> Column:
+    """A wall-clock timestamp truncated to its hour, without going through a time zone."""
+    hour = 3_600_000_000
+    floored = F.floor(epoch_micros(ts) / hour) * hour
+    return F.timestamp_add("MICROSECOND", floored.cast("bigint"), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+
+
+def as_instant(ts: str | Column) -> Column:
+    """A wall-clock UTC timestamp as a zone-aware instant, whatever the session time zone."""
+    return F.timestamp_micros(epoch_micros(ts))

@@ -23,7 +23,7 @@ from playlens.operators.sessions import sessionize
 from playlens.operators.temporal import PCT
 from playlens.sources import play_export
 from playlens.streaming.sinks import UpdateLog, append_new_keys, read_if_exists
-from playlens.streaming.sources import require_utc, with_event_time
+from playlens.streaming.sources import with_event_time
 
 LATE_LIMIT = "48 hours"
 CLICK_WINDOW_MINUTES = 30
@@ -129,7 +129,6 @@ def daily_event_counts(stream: DataFrame, counts: str, too_late: str, checkpoint
     are remembered and day counts kept only while new on-time events can
     still reach them.
     """
-    require_utc(stream.sparkSession)
     ev = with_event_time(stream, "event_time")
     late = F.col("received_at") > F.timestamp_add("HOUR", F.lit(48), F.col("event_time"))
     side = ev.where(late).drop("event_time_ts")
@@ -141,9 +140,10 @@ def daily_event_counts(stream: DataFrame, counts: str, too_late: str, checkpoint
            .withWatermark("event_time_ts", LATE_LIMIT)
            .dropDuplicatesWithinWatermark(["event_id"])
            .withColumn("event_name", C.normalize_event_name("event_name"))
-           .groupBy(F.window("event_time_ts", "1 day").alias("w"), "event_name")
+           .groupBy(F.window("event_time_ts", "1 day").alias("w"), F.to_date("event_time").alias("event_date"),
+                    "event_name")
            .agg(F.count(F.lit(1)).alias("events"))
-           .select(F.to_date(F.col("w.start")).alias("event_date"), "event_name", "events"))
+           .select("event_date", "event_name", "events"))
     return [q_side.start(), _start(agg, f"{checkpoint}/counts", log.write, "update", available_now)]
 
 
@@ -157,7 +157,7 @@ def hourly_active_users(stream: DataFrame, out: str, checkpoint: str, available_
     Each event contributes two keys, (hour, user) and (hour, event id); the
     stream keeps each key once and counts keys per hour.
     """
-    hour = F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz")
+    hour = C.hour_start("event_time")
     keys = (stream.where(F.col("user_id").isNotNull())
             .select(hour.alias("hour_start"),
                     F.explode(F.array(F.struct(F.lit("u").alias("kind"), F.col("user_id").alias("key")),
@@ -177,9 +177,8 @@ def read_hourly_active_users(spark: SparkSession, out: str) -> DataFrame:
 def error_rate_by_platform(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True
                            ) -> StreamingQuery:
     """Events and ERROR events per (hour, platform); repeated rows (same arrival) count once."""
-    require_utc(stream.sparkSession)
     ev = with_event_time(stream, "received_at")
-    hour = F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz")
+    hour = C.hour_start("event_time")
     agg = (ev.withWatermark("received_at_ts", "1 hour")
            .dropDuplicatesWithinWatermark(["event_id"])
            .groupBy(hour.alias("hour_start"), "platform")
@@ -201,9 +200,8 @@ def ctr_by_hour(impressions: DataFrame, clicks: DataFrame, out: str, checkpoint:
     Clicks meet impressions in a stream-stream join whose state is bounded
     by the 30-minute click window plus the watermark delay.
     """
-    require_utc(impressions.sparkSession)
     imps = with_event_time(impressions, "served_at")
-    hour = F.date_trunc("hour", F.col("served_at")).cast("timestamp_ntz")
+    hour = C.hour_start("served_at")
     per_hour = (imps.withWatermark("served_at_ts", "1 hour")
                 .dropDuplicatesWithinWatermark(["impression_id"])
                 .groupBy(hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("impressions")))

@@ -3,8 +3,8 @@
 A table is either a folder of Parquet files (new files are new data) or a
 single Parquet file; a single file is read through its parent folder with a
 file-name filter. Event-time watermarks need zone-aware timestamps, so the
-stream gets ``*_ts`` copies of its wall-clock columns (the session time zone
-must be UTC, which the jobs check).
+stream gets ``*_ts`` copies of its wall-clock (UTC) columns, converted by
+arithmetic so the session time zone does not matter.
 """
 
 from __future__ import annotations
@@ -15,11 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def require_utc(spark: SparkSession) -> None:
-    tz = spark.conf.get("spark.sql.session.timeZone", "UTC")
-    if tz not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
-        raise ValueError(f"streaming jobs need spark.sql.session.timeZone=UTC, not {tz}")
+from playlens.functions.columns import as_instant
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None,
@@ -37,5 +33,5 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
 def with_event_time(df: DataFrame, *columns: str) -> DataFrame:
     """Add ``<col>_ts`` (timestamp) for each wall-clock column, for watermarks and windows."""
     for c in columns:
-        df = df.withColumn(f"{c}_ts", F.col(c).cast("timestamp"))
+        df = df.withColumn(f"{c}_ts", as_instant(c))
     return df
