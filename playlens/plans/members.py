@@ -32,3 +32,48 @@ def plays_enriched_with_members(spark: SparkSession, tables_dir: str) -> DataFra
     """Each play with the member's plan, age and weekly goal at the time of the play."""
     return M.enrich_as_of(plays(spark, tables_dir), read_table(spark, tables_dir, "members"),
                           read_table(spark, tables_dir, "member_updates"))
+
+
+def _merge_sql(as_of: str | None) -> str:
+    cut = f"AND changed_at <= TIMESTAMP '{as_of}'" if as_of else ""
+    return f"""
+WITH ch AS (
+  SELECT DISTINCT change_id, user_id, op, changed_at, country, age, gender_identity,
+         CASE WHEN isnan(class_per_week_goal) THEN NULL ELSE class_per_week_goal END AS class_per_week_goal, plan
+  FROM member_updates WHERE true {cut}
+), app AS (
+  SELECT c.* FROM ch c LEFT JOIN members m USING (user_id)
+  WHERE m.updated_at IS NULL OR c.changed_at > m.updated_at
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY changed_at DESC, change_id DESC) AS r
+  FROM app
+), last_del AS (
+  SELECT user_id, changed_at AS d_at, change_id AS d_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY changed_at DESC, change_id DESC) AS k
+    FROM app WHERE op = 'delete') WHERE k = 1
+), recreated AS (
+  SELECT a.user_id, min(a.changed_at) AS first_up
+  FROM app a LEFT JOIN last_del d USING (user_id)
+  WHERE a.op = 'upsert' AND (d.d_at IS NULL OR (a.changed_at, a.change_id) > (d.d_at, d.d_id))
+  GROUP BY a.user_id
+), final AS (
+  SELECT r.*, d.d_at IS NOT NULL AS had_delete, rc.first_up
+  FROM ranked r LEFT JOIN last_del d USING (user_id) LEFT JOIN recreated rc USING (user_id) WHERE r.r = 1
+)
+SELECT coalesce(m.user_id, f.user_id) AS user_id,
+       CASE WHEN f.user_id IS NULL THEN m.signup_date
+            WHEN f.had_delete OR m.user_id IS NULL THEN CAST(f.first_up AS DATE)
+            ELSE m.signup_date END AS signup_date,
+       CASE WHEN f.user_id IS NULL THEN m.country ELSE f.country END AS country,
+       CASE WHEN f.user_id IS NULL THEN m.age ELSE f.age END AS age,
+       CASE WHEN f.user_id IS NULL THEN m.gender_identity ELSE f.gender_identity END AS gender_identity,
+       CASE WHEN f.user_id IS NULL THEN m.class_per_week_goal ELSE f.class_per_week_goal END AS class_per_week_goal,
+       CASE WHEN f.user_id IS NULL THEN m.plan ELSE f.plan END AS plan,
+       CASE WHEN f.user_id IS NULL THEN m.updated_at ELSE f.changed_at END AS updated_at
+FROM members m FULL JOIN final f USING (user_id)
+WHERE f.user_id IS NULL OR f.op = 'upsert'
+"""
+
+
+MEMBER_PROFILE_UPSERT_SQL = _merge_sql(None)
+MEMBER_SNAPSHOT_AS_OF_SQL = _merge_sql("2024-04-15 00:00:00")
