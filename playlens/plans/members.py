@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.operators import members as M
-from playlens.plans.plays import plays
+from playlens.plans.plays import PLAYS_CTE, plays
 from playlens.sources.tables import read_table
 from playlens.sources.workspace import run_dir
 
@@ -77,3 +77,33 @@ WHERE f.user_id IS NULL OR f.op = 'upsert'
 
 MEMBER_PROFILE_UPSERT_SQL = _merge_sql(None)
 MEMBER_SNAPSHOT_AS_OF_SQL = _merge_sql("2024-04-15 00:00:00")
+
+
+PLAYS_ENRICHED_WITH_MEMBERS_SQL = PLAYS_CTE + """
+, ch AS (
+  SELECT DISTINCT change_id, user_id, op, changed_at, age, plan,
+         CASE WHEN isnan(class_per_week_goal) THEN NULL ELSE class_per_week_goal END AS goal
+  FROM member_updates
+), app AS (
+  SELECT c.* FROM ch c LEFT JOIN members m USING (user_id)
+  WHERE m.updated_at IS NULL OR c.changed_at > m.updated_at
+), per_second AS (
+  SELECT user_id, changed_at AS valid_from, op, plan, age, goal FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, changed_at ORDER BY change_id DESC) AS r FROM app)
+  WHERE r = 1
+), timeline AS (
+  SELECT user_id, TIMESTAMP '1900-01-01' AS valid_from, 'upsert' AS op, plan, age,
+         CASE WHEN isnan(class_per_week_goal) THEN NULL ELSE class_per_week_goal END AS goal
+  FROM members
+  UNION ALL SELECT * FROM per_second
+), p AS (
+  SELECT *, CASE WHEN event_date IS NOT NULL
+                 THEN CAST(event_date AS TIMESTAMP) + to_hours(coalesce(event_hour, 0)) END AS at
+  FROM ingested
+)
+SELECT p.event_id, p.event_date, p.event_hour, p.user_id, p.video_name, p.video_watched_percentage,
+       CASE WHEN t.op = 'upsert' THEN t.plan END AS plan,
+       CASE WHEN t.op = 'upsert' THEN t.age END AS member_age,
+       CASE WHEN t.op = 'upsert' THEN t.goal END AS member_goal
+FROM p ASOF LEFT JOIN timeline t ON p.user_id = t.user_id AND p.at >= t.valid_from
+"""
