@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from playlens.llm import bpe, decontamination, language_id, simhash
-from playlens.llm.frames import with_fields
+from playlens.llm import bpe, decontamination, exact_dedup, language_id, line_dedup, simhash, substrings
+from playlens.llm.frames import byte_slices, with_fields
 
 # File name of the vocabulary, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
@@ -67,3 +67,33 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, learned from the labelled ones that are not held out."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     return language_id.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document: the document that stays in its place, and the size of its group of equal texts."""
+    return exact_dedup.exact_duplicates(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, how many repeated ones it loses, and a digest of what stays."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    marked = line_dedup.with_dropped(docs, line_dedup.repeated_lines(docs))
+
+    def digests(texts: pa.Array, maps: pa.Array) -> pa.Array:
+        kept = [line_dedup.keep_lines(t, m)
+                for t, m in zip((t for some in byte_slices(texts) for t in some), maps.to_pylist())]
+        return pa.StructArray.from_arrays(
+            [pa.array([k[0] for k in kept], pa.int64()), pa.array([k[1] for k in kept], pa.int64()),
+             pa.array([hashlib.sha256(k[2]).hexdigest() for k in kept], pa.string())],
+            ["n_lines", "n_dropped", "kept_sha256"])
+
+    fields = ["n_lines", "n_dropped", "kept_sha256"]
+    struct = arrow_udf(digests, "struct<n_lines:bigint,n_dropped:bigint,kept_sha256:string>")("text", "dropped")
+    return with_fields(marked, struct, fields).select("doc_id", *fields)
+
+
+def repeated_document_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document, how many stand in long repeated strings, and a digest of the rest."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return substrings.remove_repeated_strings(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
