@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm.frames import free_name
+from playlens.llm.frames import rows_with_keys
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # A chunk ends after a full stop or line end, once it has the least length; it never exceeds the greatest.
@@ -95,13 +95,9 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and text count as one.
     """
     kept = exact_duplicates(docs, id_col, text_col).where("kept")
-    key, turn = free_name(docs, "_key"), free_name(docs, "_turn")
     digest = F.sha2(normalised(F.col(f"`{text_col}`")), 256)
-    keys = kept.select(_row_key(F.col(f"`{id_col}`"), F.col("text_sha256")).alias(key))
-    same = docs.withColumn(key, _row_key(F.col(f"`{id_col}`"), digest)).join(keys, key, "left_semi")
-    # rows that repeat id and text lie together now; the join's partitions and order serve the window as well
-    first = same.withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(turn) == 1)
-    return first.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return rows_with_keys(docs, _row_key(F.col(f"`{id_col}`"), digest),
+                          kept.select(_row_key(F.col(f"`{id_col}`"), F.col("text_sha256")).alias("key")))
 
 
 def _row_key(row_id: Column, digest: Column) -> Column:

@@ -153,6 +153,20 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
     return with_fields(docs, prediction(docs, text_col, model), ["lang_pred", "score"])
 
 
+def drop_undetermined(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``docs`` without the texts whose language can't be told: null, empty or without a letter.
+
+    The model is learned from the labelled rows of ``docs``. If there are none,
+    no language can be told and all rows stay.
+    """
+    model = train(docs, text_col, lang_col)
+    if not model.languages:
+        return docs
+    name = free_name(docs, "_predicted")
+    predicted = docs.withColumn(name, prediction(docs, text_col, model))
+    return predicted.where(F.col(name)["lang_pred"] != UNDETERMINED).drop(name)
+
+
 def held_out(docs: DataFrame, id_col: str = "doc_id", parts: int = 3, part: int = 1) -> Column:
     """True for the ids that training must not see: CRC-32 of the id as text, modulo ``parts``.
 

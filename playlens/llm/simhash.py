@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from playlens.llm.components import connected_components
-from playlens.llm.frames import byte_slices
+from playlens.llm.frames import byte_slices, rows_with_keys
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -200,13 +200,13 @@ def _split_nodes(nodes: DataFrame, max_bits: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per document: id, ``fingerprint``, ``component_id`` and ``text_key``.
+    """One row per document: id, ``fingerprint``, ``component_id``, ``component`` and ``text_key``.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked,
     and ``component_id`` is the smallest id reachable over links. Texts that are
     null or have no words share fingerprint 0 and link like any other. Repeated
     rows come back repeated; null ids are ignored for the smallest id.
-    ``text_key`` is a hash that tells texts under one id apart.
+    ``component`` is one fingerprint of the component, ``text_key`` is a hash that tells texts under one id apart.
     """
     text = F.col(f"`{text_col}`")
     marked = docs.select(F.col(f"`{id_col}`").alias("id"), fingerprint_column(text, shingle_words).alias("fingerprint"),
@@ -216,5 +216,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grouped = groups.join(nodes, groups["fingerprint"] == nodes["node"], "left")
     component = F.coalesce("component", "fingerprint")
     least = grouped.groupBy(component.alias("component")).agg(F.min("least").alias("component_id"))
-    named = grouped.select("fingerprint", component.alias("component")).join(least, "component").drop("component")
-    return marked.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id", "text_key")
+    named = grouped.select("fingerprint", component.alias("component")).join(least, "component")
+    return marked.join(named, "fingerprint").select(
+        F.col("id").alias(id_col), "fingerprint", "component_id", "component", "text_key")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with one document of each near-duplicate component, that with the smallest id.
+
+    A document without an id stays only if its whole component has none.
+    """
+    def key(row_id: Column, text_key: Column) -> Column:
+        return F.concat_ws(":", text_key, row_id.cast("string"))
+
+    row_id = F.col(f"`{id_col}`")
+    first = F.min(F.struct(row_id.isNull().alias("unnamed"), row_id.alias("id"), "text_key")).alias("first")
+    kept = near_duplicates(docs, id_col, text_col, **options).groupBy("component").agg(first)
+    return rows_with_keys(docs, key(row_id, F.xxhash64(F.col(f"`{text_col}`"))),
+                          kept.select(key(F.col("first.id"), F.col("first.text_key")).alias("key")))
