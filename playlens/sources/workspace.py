@@ -14,22 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session settings."""
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    existing = spark.sparkContext.getCheckpointDir()
-    if conf:
-        if not existing:
-            spark.sparkContext.setCheckpointDir(conf)
-        return conf.rstrip("/")
-    if existing:
-        return existing.rstrip("/")
-    master = spark.sparkContext.master
-    if master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="playlens-")
-        spark.sparkContext.setCheckpointDir(folder)
-        spark.conf.set("spark.checkpoint.dir", folder)
-        return folder
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    """The session's checkpoint folder, which all executors share."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        conf = spark.conf.get("spark.checkpoint.dir", None)
+        if not conf and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        context.setCheckpointDir(conf or tempfile.mkdtemp(prefix="playlens-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
