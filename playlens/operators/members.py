@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from playlens.functions import columns as C
 from playlens.operators.joins import broadcast_if_small
 from playlens.sources.workspace import materialize
+from playlens.streaming.sinks import read_if_exists
 
 PROFILE = ["country", "age", "gender_identity", "class_per_week_goal", "plan"]
 MEMBER_COLUMNS = ["user_id", "signup_date", *PROFILE, "updated_at"]
@@ -129,11 +130,8 @@ class MemberTable:
         self.spark, self.path, self.start = spark, path.rstrip("/"), start
 
     def _latest(self):
-        try:
-            commits = self.spark.read.parquet(f"{self.path}/commits")
-        except Exception:
-            return None
-        return commits.orderBy(F.col("version").desc()).first()
+        commits = read_if_exists(self.spark, f"{self.path}/commits")
+        return None if commits is None else commits.orderBy(F.col("version").desc()).first()
 
     def current_version(self) -> int:
         latest = self._latest()

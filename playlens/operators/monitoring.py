@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions import columns as C
@@ -78,15 +78,42 @@ def _churn_empty(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
 
 def churn_rate(df: DataFrame, period_days: int = 7, user: str = "user_id") -> DataFrame:
-    """Share of each complete period's active users with no play in the next period."""
-    flags, _ = churn_flags(df, period_days, user)
-    if flags is None:
+    """Share of each complete period's active users with no play in the next period.
+
+    Every period whose successor is complete has a row; without active users
+    its counts are 0 and its rate is null.
+    """
+    pairs, lo, last_complete = active_periods(df, period_days, user)
+    if pairs is None:
         return _churn_empty(df)
-    return (flags.groupBy("period_start")
-            .agg(F.count(F.lit(1)).alias("active_users"), F.count_if("churned").alias("churned_users"))
+    flags, _ = churn_flags(df, period_days, user)
+    counts = flags.groupBy("period_start").agg(F.count(F.lit(1)).alias("active_users"),
+                                               F.count_if("churned").alias("churned_users"))
+    periods = df.sparkSession.range(max(last_complete, 0)).select(
+        F.date_add(F.lit(lo), (F.col("id") * period_days).cast("int")).alias("period_start"))
+    return (periods.join(counts, "period_start", "left").na.fill(0, ["active_users", "churned_users"])
             .withColumn("churn_rate", F.try_divide(F.col("churned_users"), F.col("active_users")).cast("double")))
 
 
+def churn_vs_baseline(df: DataFrame, split_date, period_days: int = 7, user: str = "user_id") -> DataFrame:
+    """Churn before and from ``split_date``, pooled over periods, and the change in points.
+
+    A period belongs to the baseline if the one after it, in which its users
+    return or not, ends before the split; to the current side if it starts on
+    or after it. Periods between the two are left out.
+    """
+    split = F.lit(_date(split_date))
+    rates = churn_rate(df, period_days, user)
+    before, after = F.date_add("period_start", 2 * period_days) <= split, F.col("period_start") >= split
+
+    def pooled(side) -> Column:
+        return F.try_divide(F.sum(F.when(side, F.col("churned_users"))), F.sum(F.when(side, F.col("active_users")))).cast("double")
+
+    return rates.agg(pooled(before).alias("baseline_churn"), pooled(after).alias("current_churn")).select(
+        split.alias("split_date"), "baseline_churn", "current_churn",
+        ((F.col("current_churn") - F.col("baseline_churn")) * 100).alias("diff_points"))
+
+
 def churn_by_attribute(df: DataFrame, attrs: DataFrame, attr: str, period_days: int = 7,
                        user: str = "user_id") -> DataFrame:
     """Churn per period and per value of a user attribute (one row per user in ``attrs``)."""
@@ -135,7 +162,7 @@ def psi_from_counts(counts: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 
 def fraction_bin(pct: str = PCT):
     """Decile of the watched fraction, clamped to 0..9; null stays null (its own bin)."""
-    return F.least(F.greatest(F.floor(F.col(pct) * 10), F.lit(0)), F.lit(9))
+    return F.when(F.col(pct).isNotNull(), F.least(F.greatest(F.floor(F.col(pct) * 10), F.lit(0)), F.lit(9)))
 
 
 def data_drift_psi(df: DataFrame, split_date, alert: float = 0.2) -> DataFrame:
@@ -168,7 +195,9 @@ def drift_all_columns(df: DataFrame, split_date, columns: Sequence[str], alert:
     counts = (long.groupBy("column_name", "bin")
               .agg(F.count_if(F.col("event_date") < split).alias("b"),
                    F.count_if(F.col("event_date") >= split).alias("c")))
-    psi = psi_from_counts(counts, ["column_name"])
+    # Every column gets its row, also when there are no plays.
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    psi = names.join(psi_from_counts(counts, ["column_name"]), "column_name", "left")
     return psi.select("column_name", "psi", (F.col("psi") > alert).alias("drift_alert"))
 
 

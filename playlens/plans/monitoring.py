@@ -49,10 +49,34 @@ flags AS (
   WHERE b.lo + CAST(7 * (u.p + 2) - 1 AS INTEGER) <= b.hi
 )"""
 
-CHURN_RATE_SQL = _CHURN_CTE + """
-SELECT period_start, count(*) AS active_users, count(*) FILTER (WHERE churned) AS churned_users,
-       CAST(count(*) FILTER (WHERE churned) AS DOUBLE) / count(*) AS churn_rate
-FROM flags GROUP BY period_start
+_CHURN_RATES_CTE = _CHURN_CTE + """
+, periods AS (
+  SELECT b.lo + CAST(7 * i AS INTEGER) AS period_start
+  FROM b, range(CAST(floor((datediff('day', b.lo, b.hi) + 1) / 7) - 1 AS BIGINT)) t(i)
+), rates AS (
+  SELECT period_start, count(f.user_id) AS active_users, count(*) FILTER (WHERE f.churned) AS churned_users
+  FROM periods LEFT JOIN flags f USING (period_start) GROUP BY period_start
+)"""
+
+CHURN_RATE_SQL = _CHURN_RATES_CTE + """
+SELECT *, CAST(churned_users AS DOUBLE) / nullif(active_users, 0) AS churn_rate FROM rates
+"""
+
+
+def churn_vs_baseline(spark: SparkSession, tables_dir: str, split_date=SPLIT_DATE, period_days: int = 7) -> DataFrame:
+    """Churn since the recommender went live against the baseline before it, in points."""
+    return monitoring.churn_vs_baseline(plays(spark, tables_dir), split_date, period_days)
+
+
+CHURN_VS_BASELINE_SQL = _CHURN_RATES_CTE + """
+, sides AS (
+  SELECT CAST(sum(churned_users) FILTER (WHERE period_start + 14 <= DATE '2024-04-18') AS DOUBLE)
+         / nullif(sum(active_users) FILTER (WHERE period_start + 14 <= DATE '2024-04-18'), 0) AS baseline_churn,
+         CAST(sum(churned_users) FILTER (WHERE period_start >= DATE '2024-04-18') AS DOUBLE)
+         / nullif(sum(active_users) FILTER (WHERE period_start >= DATE '2024-04-18'), 0) AS current_churn
+  FROM rates
+)
+SELECT DATE '2024-04-18' AS split_date, *, (current_churn - baseline_churn) * 100 AS diff_points FROM sides
 """
 
 
@@ -174,7 +198,8 @@ terms AS (
 
 DATA_DRIFT_PSI_SQL = PLAYS_CTE + """
 , counts AS (
-  SELECT 'x' AS column_name, least(greatest(floor(video_watched_percentage * 10), 0), 9) AS bin,
+  SELECT 'x' AS column_name, CASE WHEN video_watched_percentage IS NOT NULL
+                                     THEN least(greatest(floor(video_watched_percentage * 10), 0), 9) END AS bin,
          count(*) FILTER (WHERE event_date < DATE '2024-04-18') AS b,
          count(*) FILTER (WHERE event_date >= DATE '2024-04-18') AS c
   FROM ingested WHERE event_date IS NOT NULL GROUP BY 2
@@ -194,7 +219,8 @@ def drift_all_columns(spark: SparkSession, tables_dir: str, split_date=SPLIT_DAT
 DRIFT_ALL_COLUMNS_SQL = PLAYS_CTE + """
 , long AS (
   SELECT event_date, 'video_watched_percentage' AS column_name,
-         CAST(least(greatest(floor(video_watched_percentage * 10), 0), 9) AS VARCHAR) AS bin FROM ingested
+         CASE WHEN video_watched_percentage IS NOT NULL
+              THEN CAST(least(greatest(floor(video_watched_percentage * 10), 0), 9) AS VARCHAR) END AS bin FROM ingested
   UNION ALL SELECT event_date, 'video_length_min', CAST(video_length_min AS VARCHAR) FROM ingested
   UNION ALL SELECT event_date, 'event_hour', CAST(event_hour AS VARCHAR) FROM ingested
   UNION ALL SELECT event_date, 'class_rhythms', class_rhythms FROM ingested

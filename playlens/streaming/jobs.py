@@ -59,7 +59,8 @@ def play_loader(table: str, quarantine: str, stats_log: UpdateLog | None = None)
         bad.write.mode("append").parquet(quarantine)
         typed = play_export.first_delivery(
             play_export.normalize_plays(batch).where(~F.col("_malformed")).drop("_malformed")).persist()
-        append_new_keys(typed, table, "event_id", partition_by="event_date")
+        # a play can be sent again with a corrected date
+        append_new_keys(typed, table, "event_id", partition_by="event_date", repeats_move=True)
         if stats_log is not None:
             dates = [r[0] for r in typed.select("event_date").where(F.col("event_date").isNotNull())
                      .distinct().collect()]
@@ -151,46 +152,31 @@ def read_daily_event_counts(spark: SparkSession, counts: str) -> DataFrame:
     return UpdateLog(counts, ["event_date", "event_name"]).read(spark).select("event_date", "event_name", "events")
 
 
-def hourly_active_users(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Distinct users and events per device-time hour; late events update their own hour.
+def hourly_active_users(stream: DataFrame, events: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the clean event table that the hourly figures are read from.
 
-    Each event contributes two keys, (hour, user) and (hour, event id); the
-    stream keeps each key once and counts keys per hour.
+    No event is dropped for being late, and no event id stays in streaming state.
     """
-    hour = C.hour_start("event_time")
-    keys = (stream.where(F.col("user_id").isNotNull())
-            .select(hour.alias("hour_start"),
-                    F.explode(F.array(F.struct(F.lit("u").alias("kind"), F.col("user_id").alias("key")),
-                                      F.struct(F.lit("e").alias("kind"), F.col("event_id").alias("key"))))
-                    .alias("k"))
-            .select("hour_start", "k.kind", "k.key")
-            .dropDuplicates(["hour_start", "kind", "key"]))
-    agg = keys.groupBy("hour_start").agg(F.count_if(F.col("kind") == "u").alias("active_users"),
-                                         F.count_if(F.col("kind") == "e").alias("events"))
-    return _start(agg, checkpoint, UpdateLog(out, ["hour_start"]).write, "update", available_now)
-
-
-def read_hourly_active_users(spark: SparkSession, out: str) -> DataFrame:
-    return UpdateLog(out, ["hour_start"]).read(spark).select("hour_start", "active_users", "events")
-
-
-def error_rate_by_platform(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True
-                           ) -> StreamingQuery:
-    """Events and ERROR events per (hour, platform); repeated rows (same arrival) count once."""
-    ev = with_event_time(stream, "received_at")
-    hour = C.hour_start("event_time")
-    agg = (ev.withWatermark("received_at_ts", "1 hour")
-           .dropDuplicatesWithinWatermark(["event_id"])
-           .groupBy(hour.alias("hour_start"), "platform")
-           .agg(F.count(F.lit(1)).alias("events"),
-                F.count_if(C.normalize_event_name("event_name") == "ERROR").alias("errors")))
-    return _start(agg, checkpoint, UpdateLog(out, ["hour_start", "platform"]).write, "update", available_now)
+    return app_event_ingest(stream, events, checkpoint, available_now)
+
+
+def read_hourly_active_users(spark: SparkSession, events: str) -> DataFrame:
+    """Distinct users and events per device-time hour of the stored events."""
+    known = read_app_events(spark, events).where(F.col("user_id").isNotNull())
+    return known.groupBy(C.hour_start("event_time").alias("hour_start")).agg(
+        F.count_distinct("user_id").alias("active_users"), F.count(F.lit(1)).alias("events"))
+
+
+def error_rate_by_platform(stream: DataFrame, events: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the clean event table that the error rates are read from; late events count in their own hour."""
+    return app_event_ingest(stream, events, checkpoint, available_now)
 
 
-def read_error_rate_by_platform(spark: SparkSession, out: str) -> DataFrame:
-    return (UpdateLog(out, ["hour_start", "platform"]).read(spark)
-            .withColumn("error_rate", F.col("errors") / F.col("events"))
-            .select("hour_start", "platform", "events", "errors", "error_rate"))
+def read_error_rate_by_platform(spark: SparkSession, events: str) -> DataFrame:
+    """Events and ERROR events per hour and platform of the stored events."""
+    return (read_app_events(spark, events).groupBy(C.hour_start("event_time").alias("hour_start"), "platform")
+            .agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_name") == "ERROR").alias("errors"))
+            .withColumn("error_rate", F.col("errors") / F.col("events")))
 
 
 def ctr_by_hour(impressions: DataFrame, clicks: DataFrame, out: str, checkpoint: str,

@@ -27,17 +27,19 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def append_new_keys(rows: DataFrame, path: str, key: str, partition_by: str | None = None) -> None:
+def append_new_keys(rows: DataFrame, path: str, key: str, partition_by: str | None = None,
+                    repeats_move: bool = False) -> None:
     """Append rows whose ``key`` is not yet stored.
 
     With ``partition_by``, only the partitions named by the batch are read
-    to look for existing keys (a repeat carries the same partition value),
-    so the lookup cost follows the batch, not the table.
+    to look for existing keys, so the lookup cost follows the batch, not the
+    table. Set ``repeats_move`` where a repeat can carry another partition
+    value: then the keys of the whole table are compared.
     """
     spark = rows.sparkSession
     existing = read_if_exists(spark, path)
     if existing is not None:
-        if partition_by:
+        if partition_by and not repeats_move:
             values = [r[0] for r in rows.select(partition_by).distinct().collect()]
             known = [v for v in values if v is not None]
             cond = F.col(partition_by).isin(known) if known else F.lit(False)
