@@ -33,7 +33,7 @@ from playlens.llm.frames import byte_slices, with_fields
 # Encoded stretches of text without white space that a Python worker remembers before it starts afresh.
 REMEMBERED_STRETCHES = 400_000
 # Bytes of text whose new words are encoded together.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 4 << 20
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 
