@@ -31,9 +31,9 @@ from pyspark.sql.functions import arrow_udf
 from playlens.llm.frames import byte_slices, with_fields
 
 # Encoded stretches of text without white space that a Python worker remembers before it starts afresh.
-REMEMBERED_STRETCHES = 400_000
+REMEMBERED_STRETCHES = 150_000
 # Bytes of text whose new words are encoded together.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 
@@ -225,7 +225,8 @@ def chunks(column: pa.Array) -> Iterator[list[str]]:
             if size > CHUNK_BYTES:
                 yield held
                 held, size = [], 0
-    yield held
+    if held:
+        yield held
 
 
 def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text") -> DataFrame:
@@ -239,12 +240,13 @@ def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text") -> Dat
     @arrow_udf("struct<ids:array<int>,n_tokens:bigint>")
     def encode_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            found = [ids for texts in chunks(column) for ids in shared.value.encode(texts)]
-            sizes = np.fromiter((len(x) // 4 for x in found), np.int64, len(found))
-            offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
-            values = pa.array(np.frombuffer(b"".join(found), "<i4"), pa.int32())
-            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, values), pa.array(sizes)],
-                                             ["ids", "n_tokens"])
+            for texts in chunks(column):
+                found = shared.value.encode(texts)
+                offsets = np.cumsum([0, *[len(x) // 4 for x in found]])
+                values = pa.array(np.frombuffer(b"".join(found), "<i4"), pa.int32())
+                yield pa.StructArray.from_arrays(
+                    [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values), pa.array(np.diff(offsets))],
+                    ["ids", "n_tokens"])
 
     return with_fields(docs, encode_texts(F.col(f"`{text_col}`")), ["ids", "n_tokens"])
 

@@ -191,13 +191,13 @@ def _scanner(docs: DataFrame, items: list[tuple[str | None, list[bytes]]], windo
     """Arrow UDF that streams texts through the automaton of one block of items."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
-    @arrow_udf(RESULT)
     def scan_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = ItemAutomaton(shared.value, window)
         for column in columns:
             yield _results([_scan(automaton, text) for some in byte_slices(column) for text in some])
 
-    return scan_texts
+    # a filter on the result must not make Spark scan the texts a second time
+    return arrow_udf(scan_texts, RESULT).asNondeterministic()
 
 
 def _scan(automaton: ItemAutomaton, text: bytes | None) -> tuple[int, np.ndarray, list[str]]:
