@@ -93,4 +93,4 @@ def clean_play_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "clean_play_table")
     cleaned = cleaned_plays(spark, tables_dir)
     play_export.write_play_table(cleaned, f"{out}/cleaned")
-    return spark.read.parquet(f"{out}/cleaned").select(*cleaned.columns)
+    return spark.read.schema(cleaned.schema).parquet(f"{out}/cleaned").select(*cleaned.columns)

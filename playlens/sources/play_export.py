@@ -19,12 +19,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playlens.functions import columns as C
 from playlens.sources.schemas import VIDEO_WATCHED
 from playlens.sources.tables import read_parquet_checked
 
 PLAY_COLUMNS = [f.name for f in VIDEO_WATCHED.fields]
+# The typed play table: the export's columns, with the date as a date.
+PLAY_TABLE = T.StructType([T.StructField(f.name, T.DateType() if f.name == "event_date" else f.dataType)
+                           for f in VIDEO_WATCHED.fields])
 TEXT_COLUMNS = [f.name for f in VIDEO_WATCHED.fields if f.dataType.simpleString() == "string"]
 DOUBLE_COLUMNS = [f.name for f in VIDEO_WATCHED.fields if f.dataType.simpleString() == "double"]
 
@@ -90,8 +94,8 @@ def write_play_table(plays: DataFrame, path: str, mode: str = "errorifexists") -
 
 
 def read_play_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a typed play table back with the columns in their usual order."""
-    return spark.read.parquet(path).select(*PLAY_COLUMNS)
+    """Read a typed play table back with the columns in their usual order; it may be empty."""
+    return spark.read.schema(PLAY_TABLE).parquet(path).select(*PLAY_COLUMNS)
 
 
 def run_play_ingest(spark: SparkSession, source: str, table: str, quarantine: str) -> DataFrame:

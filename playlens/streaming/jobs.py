@@ -22,7 +22,8 @@ from playlens.functions import columns as C
 from playlens.operators.sessions import sessionize
 from playlens.operators.temporal import PCT
 from playlens.sources import play_export
-from playlens.streaming.sinks import UpdateLog, append_new_keys, read_if_exists
+from playlens.sources.schemas import APP_EVENTS
+from playlens.streaming.sinks import UpdateLog, append_new_keys, read_if_exists, read_or_empty
 from playlens.streaming.sources import with_event_time
 
 LATE_LIMIT = "48 hours"
@@ -83,7 +84,7 @@ def incremental_play_load(stream: DataFrame, table: str, quarantine: str, checkp
 
 
 def read_play_table(spark: SparkSession, table: str) -> DataFrame:
-    return play_export.read_play_table(spark, table)
+    return read_or_empty(spark, table, play_export.PLAY_TABLE).select(*play_export.PLAY_COLUMNS)
 
 
 def play_daily_stats(stream: DataFrame, table: str, quarantine: str, stats: str, checkpoint: str,
@@ -94,7 +95,9 @@ def play_daily_stats(stream: DataFrame, table: str, quarantine: str, stats: str,
 
 
 def read_play_daily_stats(spark: SparkSession, stats: str) -> DataFrame:
-    return UpdateLog(stats, ["event_date"]).read(spark).select("event_date", "plays", "users", "avg_watched")
+    log = UpdateLog(stats, ["event_date"]).read(spark)
+    schema = "event_date date, plays bigint, users bigint, avg_watched double"
+    return spark.createDataFrame([], schema) if log is None else log.select("event_date", "plays", "users", "avg_watched")
 
 
 # ---------------------------------------------------------------- app events
@@ -118,8 +121,10 @@ def app_event_ingest(stream: DataFrame, table: str, checkpoint: str, available_n
 
 
 def read_app_events(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("event_id", "event_name", "event_date", "user_id", "event_time",
-                                            "received_at", "platform", "video_name", "properties")
+    schema = ("event_id bigint, event_name string, event_date date, user_id bigint, event_time timestamp_ntz, "
+              "received_at timestamp_ntz, platform string, video_name string, properties string")
+    return read_or_empty(spark, table, schema).select("event_id", "event_name", "event_date", "user_id", "event_time",
+                                                      "received_at", "platform", "video_name", "properties")
 
 
 def daily_event_counts(stream: DataFrame, counts: str, too_late: str, checkpoint: str,
@@ -304,4 +309,6 @@ def sessionize_stream(stream: DataFrame, events_table: str, sessions: str, check
 
 def read_sessions(spark: SparkSession, sessions: str) -> DataFrame:
     latest = _latest_sessions(spark, sessions)
+    if latest is None:
+        return sessionize(spark.createDataFrame([], APP_EVENTS))
     return latest.select("user_id", "session_start", "session_end", "events", "duration_seconds", "platforms")

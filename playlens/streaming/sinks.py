@@ -27,6 +27,12 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The stored table, or an empty one with this schema before the first row arrives."""
+    stored = read_if_exists(spark, path)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
 def append_new_keys(rows: DataFrame, path: str, key: str, partition_by: str | None = None,
                     repeats_move: bool = False) -> None:
     """Append rows whose ``key`` is not yet stored.
