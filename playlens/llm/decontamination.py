@@ -29,8 +29,9 @@ _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <
                     for b in range(256))
 _WORD = re.compile(rb"[^ ]+")
 
+# ``clean`` is the text without its marked words, or null where no word is marked.
 RESULT = ("struct<n_words:bigint,n_hit:bigint,item_ids:array<string>,"
-          "spans:array<struct<first:int,last:int>>>")
+          "spans:array<struct<first:int,last:int>>,clean:string>")
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -184,7 +185,9 @@ def _mark(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col
         scan = _scanner(docs, [(r[0], r[1].encode().split()) for r in block], window)
         found.append(scan(F.col(f"`{text_col}`")))
     name = free_name(docs, "_found")
-    return docs.withColumn(name, found[0] if blocks == 1 else arrow_udf(_merge_blocks, RESULT)(F.array(*found))), name
+    if blocks > 1:
+        found = [arrow_udf(_merge_blocks, RESULT)(F.col(f"`{text_col}`"), F.array(*[f.dropFields("clean") for f in found]))]
+    return docs.withColumn(name, found[0]), name
 
 
 def _scanner(docs: DataFrame, items: list[tuple[str | None, list[bytes]]], window: int):
@@ -200,50 +203,49 @@ def _scanner(docs: DataFrame, items: list[tuple[str | None, list[bytes]]], windo
     return arrow_udf(scan_texts, RESULT).asNondeterministic()
 
 
-def _scan(automaton: ItemAutomaton, text: bytes | None) -> tuple[int, np.ndarray, list[str]]:
+def _scan(automaton: ItemAutomaton, text: bytes | None) -> tuple[int, np.ndarray, list[str], bytes | None]:
     words = words_of(text)
     hit, found = automaton.scan(words)
-    return len(words), _runs(hit), sorted(x for x in found if x is not None)
+    runs = _runs(hit)
+    return len(words), runs, sorted(x for x in found if x is not None), _cut(text, runs)
 
 
-def _results(rows: list[tuple[int, np.ndarray, list[str]]]) -> pa.Array:
+def _results(rows: list[tuple[int, np.ndarray, list[str], bytes | None]]) -> pa.Array:
     kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
-    spans = [[{"first": a, "last": b} for a, b in runs.tolist()] for _, runs, _ in rows]
+    spans = [[{"first": a, "last": b} for a, b in runs.tolist()] for _, runs, _, _ in rows]
     return pa.StructArray.from_arrays(
-        [pa.array([n for n, _, _ in rows], pa.int64()),
-         pa.array([int((runs[:, 1] - runs[:, 0] + 1).sum()) for _, runs, _ in rows], pa.int64()),
-         pa.array([names for _, _, names in rows], pa.list_(pa.string())), pa.array(spans, kind)],
-        ["n_words", "n_hit", "item_ids", "spans"])
+        [pa.array([n for n, _, _, _ in rows], pa.int64()),
+         pa.array([int((runs[:, 1] - runs[:, 0] + 1).sum()) for _, runs, _, _ in rows], pa.int64()),
+         pa.array([names for _, _, names, _ in rows], pa.list_(pa.string())), pa.array(spans, kind),
+         pa.array([clean for _, _, _, clean in rows], pa.binary()).cast(pa.string())],
+        ["n_words", "n_hit", "item_ids", "spans", "clean"])
 
 
-def _merge_blocks(blocks: pa.Array) -> pa.Array:
+def _merge_blocks(texts: pa.Array, blocks: pa.Array) -> pa.Array:
     """Unite what the blocks of items marked in the same documents."""
     rows = []
-    for parts in blocks.to_pylist():
-        hit = np.zeros(parts[0]["n_words"], bool)
-        for span in (s for p in parts for s in p["spans"]):
-            hit[span["first"]:span["last"] + 1] = True
-        names = reduce(set.union, (set(p["item_ids"]) for p in parts))
-        rows.append((len(hit), _runs(hit), sorted(names)))
+    marked = iter(blocks.to_pylist())
+    for some in byte_slices(texts):
+        for text, parts in zip(some, marked):
+            hit = np.zeros(parts[0]["n_words"], bool)
+            for span in (s for p in parts for s in p["spans"]):
+                hit[span["first"]:span["last"] + 1] = True
+            names = reduce(set.union, (set(p["item_ids"]) for p in parts))
+            runs = _runs(hit)
+            rows.append((len(hit), runs, sorted(names), _cut(text, runs)))
     return _results(rows)
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Texts without the marked runs of words."""
-    kept = []
-    marked = iter(spans.to_pylist())
-    for some in byte_slices(texts):
-        for text, runs in zip(some, marked):
-            if text is None or not runs:
-                kept.append(text)
-                continue
-            at = [m.span() for m in _WORD.finditer(text.translate(_WORD_BYTES))]
-            end, parts = 0, []
-            for run in runs:
-                parts.append(text[end:at[run["first"]][0]])
-                end = at[run["last"]][1]
-            kept.append(b"".join([*parts, text[end:]]))
-    return pa.array(kept, pa.binary()).cast(pa.string())
+def _cut(text: bytes | None, runs: np.ndarray) -> bytes | None:
+    """A text without the marked runs of words; null if there are none."""
+    if text is None or not len(runs):
+        return None
+    at = [m.span() for m in _WORD.finditer(text.translate(_WORD_BYTES))]
+    end, parts = 0, []
+    for first, last in runs.tolist():
+        parts.append(text[end:at[first][0]])
+        end = at[last][1]
+    return b"".join([*parts, text[end:]])
 
 
 def remove_contamination(docs: DataFrame, items: DataFrame, text_col: str = "text", max_coverage: float = 0.5,
@@ -257,5 +259,4 @@ def remove_contamination(docs: DataFrame, items: DataFrame, text_col: str = "tex
     marked, name = _mark(docs, items, text_col, **options)
     found, text = F.col(name), F.col(f"`{text_col}`")
     clean = marked.where(found["n_hit"] <= found["n_words"] * max_coverage)
-    kept = F.when(found["n_hit"] > 0, arrow_udf(_cut, "string")(text, found["spans"])).otherwise(text)
-    return clean.withColumn(text_col, kept).drop(name)
+    return clean.withColumn(text_col, F.coalesce(found["clean"], text)).drop(name)
