@@ -115,8 +115,8 @@ class MemberTable:
     """A member table kept current from change-feed batches, exactly once.
 
     Layout under ``path``: ``versions/<attempt>/members`` (one full copy
-    per version), ``versions/<attempt>/applied`` (every change applied so
-    far) and ``commits`` (one row per committed version naming its folder).
+    per version), ``versions/<attempt>/changes`` (the changes that version
+    added) and ``commits`` (one row per committed version naming its folder).
     A version counts only once its commit row exists, so a run that stops
     midway leaves an unused folder and is simply repeated in a new one. A
     batch first drops the change ids already applied, so re-delivered or
@@ -144,10 +144,11 @@ class MemberTable:
         return self.spark.read.parquet(f"{latest['folder']}/members").select(*MEMBER_COLUMNS)
 
     def applied(self) -> DataFrame | None:
-        latest = self._latest()
-        if latest is None:
+        """Every change applied so far: those of all committed versions."""
+        commits = read_if_exists(self.spark, f"{self.path}/commits")
+        if commits is None:
             return None
-        return self.spark.read.parquet(f"{latest['folder']}/applied")
+        return self.spark.read.parquet(*[f"{r['folder']}/changes" for r in commits.select("folder").collect()])
 
     def apply(self, batch: DataFrame) -> int:
         """Apply one batch of changes; returns the number of new change ids applied."""
@@ -158,12 +159,11 @@ class MemberTable:
         if applied is not None:
             fresh = fresh.join(applied.select("change_id"), "change_id", "left_anti")
         out = f"{self.path}/versions/{uuid.uuid4().hex}"
-        fresh = materialize(fresh, f"{out}/fresh")
+        fresh = materialize(fresh, f"{out}/changes")
         n = fresh.count()
         if n == 0:
             return 0
         log = fresh if applied is None else applied.unionByName(fresh)
-        log = materialize(log, f"{out}/applied")
         touched = fresh.select("user_id").distinct()
         start_touched = self.start.join(touched, "user_id", "left_semi")
         redone = merge_changes(start_touched, log.join(touched, "user_id", "left_semi"))

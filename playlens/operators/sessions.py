@@ -2,18 +2,18 @@
 
 A plain window over each user's whole history would put a hot account (a
 shared studio login holds a few percent of all events) into one task. The
-work is split by (user, day) instead:
+work is split by (user, hour) instead:
 
-1. within each (user, day), each event's gap to the previous event marks
-   in-day session starts;
-2. a per-(user, day) summary (first and last event, last in-day start) is
-   small; a window over each user's days decides whether a day continues
-   the previous day's last session and which session is still open;
-3. each event takes the latest session start at or before it in its day, or
-   the session carried in from the previous day.
+1. within each (user, hour), each event's gap to the previous event marks
+   session starts inside the hour;
+2. a per-(user, hour) summary (first and last event, last start) is small; a
+   window over each user's hours decides whether an hour continues the
+   session before it and which session is still open;
+3. each event takes the latest session start at or before it in its hour, or
+   the session carried in from an earlier hour.
 
 Sessions then aggregate by (user, session_start) with map-side partial
-aggregation, so a session spanning many days costs no more than any other.
+aggregation, so a session spanning many hours costs no more than any other.
 """
 
 from __future__ import annotations
@@ -29,26 +29,26 @@ def sessionize(events: DataFrame, gap_minutes: int = 30, user: str = "user_id",
     """Per user and session: start, end, distinct events, duration in seconds, distinct platforms."""
     gap = gap_minutes * 60 * 1_000_000
     ev = (events.where(F.col(user).isNotNull()).dropDuplicates(["event_id"])
-          .withColumn("_day", F.to_date(time)))
-    day_w = Window.partitionBy(user, "_day").orderBy(time, "event_id")
-    prev = F.lag(time).over(day_w)
+          .withColumn("_hour", C.hour_start(time)))
+    hour_w = Window.partitionBy(user, "_hour").orderBy(time, "event_id")
+    prev = F.lag(time).over(hour_w)
     ev = ev.withColumn("_break", prev.isNotNull() & (C.micros_between(prev, F.col(time)) > gap))
-    days = (ev.groupBy(user, "_day")
-            .agg(F.min(time).alias("_first"), F.max(time).alias("_last"),
-                 F.max(F.when(F.col("_break"), F.col(time))).alias("_last_break")))
-    user_w = Window.partitionBy(user).orderBy("_day")
+    hours = (ev.groupBy(user, "_hour")
+             .agg(F.min(time).alias("_first"), F.max(time).alias("_last"),
+                  F.max(F.when(F.col("_break"), F.col(time))).alias("_last_break")))
+    user_w = Window.partitionBy(user).orderBy("_hour")
     prev_last = F.lag("_last").over(user_w)
-    days = days.withColumn("_continues", F.coalesce(C.micros_between(prev_last, F.col("_first")) <= gap,
-                                                    F.lit(False)))
-    days = days.withColumn("_own_start", F.coalesce("_last_break", F.when(~F.col("_continues"), F.col("_first"))))
-    days = days.withColumn("_day_last_start",
-                           F.last("_own_start", ignorenulls=True).over(
-                               user_w.rowsBetween(Window.unboundedPreceding, 0)))
-    days = days.withColumn("_carried_in", F.when(F.col("_continues"), F.lag("_day_last_start").over(user_w)))
-    joined = ev.join(days.select(user, "_day", "_continues", "_carried_in"), [user, "_day"])
-    is_start = F.col("_break") | ((F.col(time) == F.min(time).over(Window.partitionBy(user, "_day")))
+    hours = hours.withColumn("_continues", F.coalesce(C.micros_between(prev_last, F.col("_first")) <= gap,
+                                                      F.lit(False)))
+    hours = hours.withColumn("_own_start", F.coalesce("_last_break", F.when(~F.col("_continues"), F.col("_first"))))
+    hours = hours.withColumn("_open_start",
+                             F.last("_own_start", ignorenulls=True).over(
+                                 user_w.rowsBetween(Window.unboundedPreceding, 0)))
+    hours = hours.withColumn("_carried_in", F.when(F.col("_continues"), F.lag("_open_start").over(user_w)))
+    joined = ev.join(hours.select(user, "_hour", "_continues", "_carried_in"), [user, "_hour"])
+    is_start = F.col("_break") | ((F.col(time) == F.min(time).over(Window.partitionBy(user, "_hour")))
                                   & ~F.col("_continues"))
-    running = F.max(F.when(is_start, F.col(time))).over(day_w.rowsBetween(Window.unboundedPreceding, 0))
+    running = F.max(F.when(is_start, F.col(time))).over(hour_w.rowsBetween(Window.unboundedPreceding, 0))
     joined = joined.withColumn("_session_start", F.coalesce(running, F.col("_carried_in")))
     return (joined.groupBy(user, F.col("_session_start").alias("session_start"))
             .agg(F.max(time).alias("session_end"), F.count(F.lit(1)).alias("events"),

@@ -3,10 +3,10 @@
 Co-watching counts C = V'V, where V is the users-by-videos 0/1 matrix. A
 join of plays with themselves on the user would emit every pair of videos of
 every user (a shared studio account that played the whole catalogue alone
-would emit millions of rows in one task). Instead the users are split into
-blocks; each block's rows are turned into a dense 0/1 matrix inside one task
-and multiplied with numpy, and the per-block partial products, which are
-bounded by the number of videos squared, are summed by a normal shuffle.
+would emit millions of rows in one task). Instead the matrix is cut into blocks
+of users and bands of videos. One task multiplies two bands of one block with
+numpy, so its memory depends on the band width only, however many videos there
+are, and a normal shuffle sums the partial products.
 """
 
 from __future__ import annotations
@@ -22,43 +22,57 @@ from playlens.sources.workspace import shared_dir
 # Users per block of the co-watching product, and per dense chunk inside a block.
 USERS_PER_BLOCK = 50_000
 USERS_PER_CHUNK = 4096
-
-
-def _video_index(pairs: DataFrame) -> DataFrame:
-    """Dense 0..V-1 index of the distinct video names (one row per title)."""
-    names = pairs.select("video_name").distinct()
-    return names.withColumn("v", (F.row_number().over(Window.orderBy("video_name")) - 1).cast("int"))
-
-
-def co_watch_counts(pairs: DataFrame, users_per_block: int = USERS_PER_BLOCK) -> DataFrame:
-    """(a, b, co_users) for video indices a != b watched by at least one common user.
-
-    ``pairs`` holds distinct (user_id, v)."""
-    sizes = pairs.agg(F.approx_count_distinct("user_id").alias("users"), F.max("v").alias("v")).first()
-    n_users = sizes["users"] or 0
+# Mean number of videos in a band; a task holds a product of two bands (32 MB).
+VIDEOS_PER_BAND = 2048
+
+
+def _band_product(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Common users of each video of one band with each video of another, within a block of users."""
+    low = pdf["band"] == pdf["low"]
+    high = pdf["band"] == pdf["high"]
+    users, row = np.unique(pdf["user_id"].to_numpy(), return_inverse=True)
+    sides = []
+    for side in (low.to_numpy(), high.to_numpy()):
+        videos, column = np.unique(pdf["v"].to_numpy()[side], return_inverse=True)
+        sides.append((videos, row[side], column))
+    (a_videos, a_row, a_col), (b_videos, b_row, b_col) = sides
+    product = np.zeros((len(a_videos), len(b_videos)))
+    for start in range(0, len(users), USERS_PER_CHUNK):
+        chunks = []
+        for videos, rows, columns in sides:
+            here = (rows >= start) & (rows < start + USERS_PER_CHUNK)
+            chunk = np.zeros((min(USERS_PER_CHUNK, len(users) - start), len(videos)), dtype=np.float32)
+            chunk[rows[here] - start, columns[here]] = 1.0
+            chunks.append(chunk)
+        product += chunks[0].T @ chunks[1]
+    a, b = np.nonzero(product)
+    return pd.DataFrame({"a": a_videos[a], "b": b_videos[b], "co": product[a, b].round().astype("int64")})
+
+
+def co_watch_counts(pairs: DataFrame, users_per_block: int = USERS_PER_BLOCK, videos_per_band: int = VIDEOS_PER_BAND
+                    ) -> DataFrame:
+    """(a, b, co_users) for videos a != b watched by at least one common user.
+
+    ``pairs`` holds distinct (user_id, v). Each pair goes to every combination
+    of its video's band with another one.
+    """
+    sizes = pairs.agg(F.approx_count_distinct("user_id").alias("users"), F.approx_count_distinct("v").alias("v")).first()
     # At least one block per core, so the product never runs in a single task.
-    parallelism = pairs.sparkSession.sparkContext.defaultParallelism
-    blocks = max(parallelism, -(-n_users // users_per_block))
-    n_videos = 0 if sizes["v"] is None else int(sizes["v"]) + 1
-    keyed = pairs.withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(blocks)))
-
-    def block_product(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Accumulate the block's product chunk by chunk so memory stays bounded.
-        users, u_idx = np.unique(pdf["user_id"].to_numpy(), return_inverse=True)
-        v_idx = pdf["v"].to_numpy()
-        prod = np.zeros((n_videos, n_videos), dtype=np.float64)
-        for lo in range(0, len(users), USERS_PER_CHUNK):
-            sel = (u_idx >= lo) & (u_idx < lo + USERS_PER_CHUNK)
-            m = np.zeros((min(USERS_PER_CHUNK, len(users) - lo), n_videos), dtype=np.float32)
-            m[u_idx[sel] - lo, v_idx[sel]] = 1.0
-            prod += m.T @ m
-        np.fill_diagonal(prod, 0.0)
-        a, b = np.nonzero(prod)
-        return pd.DataFrame({"a": a.astype("int32"), "b": b.astype("int32"),
-                             "co": prod[a, b].round().astype("int64")})
-
-    partial = keyed.groupBy("block").applyInPandas(block_product, "a int, b int, co long")
-    return partial.groupBy("a", "b").agg(F.sum("co").alias("co_users"))
+    blocks = max(pairs.sparkSession.sparkContext.defaultParallelism, -(-sizes["users"] // users_per_block))
+    bands = max(1, -(-sizes["v"] // videos_per_band))
+    keyed = (pairs.withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(blocks)))
+             .withColumn("band", F.pmod(F.xxhash64("v"), F.lit(bands)).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+             .withColumn("low", F.least("band", "other")).withColumn("high", F.greatest("band", "other")))
+    half = (keyed.groupBy("block", "low", "high").applyInPandas(_band_product, "a long, b long, co long")
+            .groupBy("a", "b").agg(F.sum("co").alias("co_users")).where(F.col("a") != F.col("b")))
+    if bands == 1:
+        return half
+    # Two different bands were multiplied in one order only; within a band both orders are there.
+    same = F.pmod(F.xxhash64("a"), F.lit(bands)) == F.pmod(F.xxhash64("b"), F.lit(bands))
+    both = F.when(same, F.array(F.struct("a", "b"))).otherwise(
+        F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    return half.select(F.explode(both).alias("p"), "co_users").select("p.a", "p.b", "co_users")
 
 
 def co_watched_videos(plays: DataFrame, k: int = 10) -> DataFrame:
@@ -68,7 +82,9 @@ def co_watched_videos(plays: DataFrame, k: int = 10) -> DataFrame:
     # checkpoint them once so the plays are not recomputed for each.
     pairs0 = (plays.where(F.col("user_id").isNotNull() & F.col("video_name").isNotNull())
               .select("user_id", "video_name").distinct().checkpoint(eager=True))
-    index = broadcast_if_small(_video_index(pairs0))
+    # The ids are checkpointed: they depend on how the titles are partitioned.
+    index = broadcast_if_small(pairs0.select("video_name").distinct()
+                               .withColumn("v", F.monotonically_increasing_id()).checkpoint(eager=True))
     pairs = pairs0.join(index, "video_name").select("user_id", "v")
     off = co_watch_counts(pairs)
     # Users per video: a small aggregate (one row per title), broadcast for both sides.

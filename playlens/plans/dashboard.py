@@ -1,9 +1,9 @@
 """The recommender monitoring dashboard, refreshed in one run.
 
-All cards are computed from the same snapshot: the typed play table and the
-deduplicated app events are written once to a fresh folder and every card
-reads that copy, so the cards agree with each other even while the sources
-keep growing, and the play de-duplication shuffle runs once, not per card.
+All cards are computed from the same snapshot: every table is listed or copied
+once at the start and all cards read that state, so they agree with each other
+even while the sources keep growing. Plays come from the stored play table;
+app events, impressions, clicks and the catalogue are copied to a fresh folder.
 The result is long form: one row per (section, card, metric).
 """
 
@@ -65,11 +65,10 @@ def dashboard_cards(play_table: DataFrame, events: DataFrame, impressions: DataF
 def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh every dashboard card from one snapshot of the inputs."""
     out = run_dir(spark, "dashboard_snapshot")
-    play_table = materialize(plays(spark, tables_dir), f"{out}/plays")
-    events = materialize(read_table(spark, tables_dir, "app_events").dropDuplicates(["event_id"]), f"{out}/events")
-    impressions = read_table(spark, tables_dir, "rec_impressions")
-    clicks = read_table(spark, tables_dir, "rec_clicks")
-    catalog = read_table(spark, tables_dir, "class_catalog")
     raw = read_table(spark, tables_dir, "video_watched")
+    play_table = plays(spark, tables_dir)
+    events = materialize(read_table(spark, tables_dir, "app_events").dropDuplicates(["event_id"]), f"{out}/events")
+    impressions, clicks, catalog = [materialize(read_table(spark, tables_dir, name), f"{out}/{name}")
+                                    for name in ("rec_impressions", "rec_clicks", "class_catalog")]
     cards = dashboard_cards(play_table, events, impressions, clicks, catalog, raw)
     return materialize(cards, f"{out}/cards")

@@ -2,6 +2,7 @@
 
 Every plan here and in the sibling modules takes ``(spark, tables_dir)``,
 reads the input tables from ``tables_dir`` and returns a lazy DataFrame.
+Reports on plays read the stored play tables (``sources.stored``), not the export.
 The SQL constants state the same results in plain SQL over the raw tables
 (registered as views under their table names); the tests compare both.
 """
@@ -9,12 +10,18 @@ The SQL constants state the same results in plain SQL over the raw tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from playlens.operators.cleaning import clean_plays
 from playlens.sources import play_export
-from playlens.sources.tables import read_table, table_path
+from playlens.sources.stored import stored_table
+from playlens.sources.tables import table_path
 from playlens.sources.workspace import run_dir
 
+# The cleaned play table: the typed one, with user ids as text.
+CLEANED_PLAYS = T.StructType([T.StructField(f.name, T.StringType() if f.name == "user_id" else f.dataType)
+                              for f in play_export.PLAY_TABLE.fields])
+
 _MARKERS = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>')"
 
 
@@ -68,13 +75,18 @@ CLEANED_PLAYS_SQL = PLAYS_CTE + "\nSELECT * FROM cleaned"
 
 
 def plays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed play table computed from the raw export (lazy)."""
-    return play_export.ingest_play_export(read_table(spark, tables_dir, "video_watched"))
+    """The typed play table; the first report on an export writes it, later ones read it."""
+    export = table_path(tables_dir, "video_watched")
+    folder = stored_table(spark, export, "plays", lambda out: play_export.write_play_table(
+        play_export.ingest_play_export(play_export.read_play_export(spark, export)), out))
+    return play_export.read_play_table(spark, folder)
 
 
 def cleaned_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned play table computed from the raw export (lazy)."""
-    return clean_plays(plays(spark, tables_dir))
+    """The cleaned play table; the first report that needs it writes it, later ones read it."""
+    folder = stored_table(spark, table_path(tables_dir, "video_watched"), "cleaned_plays",
+                          lambda out: play_export.write_play_table(clean_plays(plays(spark, tables_dir)), out))
+    return spark.read.schema(CLEANED_PLAYS).parquet(folder).select(*play_export.PLAY_COLUMNS)
 
 
 def ingest_play_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,6 +103,6 @@ def ingest_play_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_play_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the cleaned play table (partitioned by event_date) and return it."""
     out = run_dir(spark, "clean_play_table")
-    cleaned = cleaned_plays(spark, tables_dir)
+    cleaned = clean_plays(plays(spark, tables_dir))
     play_export.write_play_table(cleaned, f"{out}/cleaned")
-    return spark.read.schema(cleaned.schema).parquet(f"{out}/cleaned").select(*cleaned.columns)
+    return spark.read.schema(CLEANED_PLAYS).parquet(f"{out}/cleaned").select(*cleaned.columns)

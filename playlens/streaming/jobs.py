@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -239,6 +239,11 @@ def _latest_sessions(spark: SparkSession, log_path: str, min_end_date=None) -> D
     return latest.select(*SESSION_KEYS, "s.*").where(~F.col("deleted"))
 
 
+def _hour_number(ts) -> Column:
+    """Whole hours since 1970."""
+    return F.floor(C.epoch_micros(ts) / 3_600_000_000)
+
+
 def session_maintainer(events_table: str, log_path: str, gap_minutes: int = 30):
     """foreachBatch function keeping the session table current as events arrive.
 
@@ -266,8 +271,11 @@ def session_maintainer(events_table: str, log_path: str, gap_minutes: int = 30):
         current = _latest_sessions(spark, log_path, lowest_end)
         per_user = fresh.groupBy("user_id").agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))
         if current is not None:
-            f = fresh.select("user_id", F.col("event_time").alias("t"))
-            hit = (current.join(f, "user_id")
+            # Sessions meet new events hour by hour, so a busy account never pairs all of its own.
+            f = fresh.select("user_id", F.col("event_time").alias("t"), _hour_number("event_time").alias("hour"))
+            near = current.withColumn("hour", F.explode(F.sequence(
+                _hour_number(F.col("session_start") - gap), _hour_number(F.col("session_end") + gap))))
+            hit = (near.join(f, ["user_id", "hour"])
                    .where((F.col("t") >= F.col("session_start") - gap) & (F.col("t") <= F.col("session_end") + gap))
                    .groupBy("user_id").agg(F.min("session_start").alias("s_lo"), F.max("session_end").alias("s_hi")))
             per_user = (per_user.join(hit, "user_id", "left")

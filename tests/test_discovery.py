@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from playlens.operators.similarity import co_watch_counts
 from playlens.plans import discovery, engagement
-from playlens.plans.plays import INGESTED_PLAYS_SQL
+from playlens.plans.plays import INGESTED_PLAYS_SQL, plays
 from tests.oracle import assert_same, duckdb_result
 
 
@@ -43,9 +44,18 @@ def test_approx_quantiles_have_bounded_rank_error(spark, sf001):
 
 
 def test_approx_quartiles_numeric(spark, sf001):
-    plays = duckdb_result(INGESTED_PLAYS_SQL, sf001)
+    exact = duckdb_result(INGESTED_PLAYS_SQL, sf001)
     for r in discovery.approx_quartiles_numeric(spark, sf001).collect():
-        values = plays[r.column_name].dropna().astype(float).tolist()
+        values = exact[r.column_name].dropna().astype(float).tolist()
         assert r["count"] == len(values)
         for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
             assert _within_rank(values, v, q)
+
+
+def test_co_watching_is_the_same_in_narrow_bands(spark, sf001):
+    pairs = (plays(spark, sf001).where("user_id IS NOT NULL AND video_name IS NOT NULL")
+             .selectExpr("user_id", "abs(xxhash64(video_name)) AS v").distinct())
+    whole = co_watch_counts(pairs)
+    assert whole.count() > 0
+    banded = co_watch_counts(pairs, videos_per_band=7)
+    assert banded.exceptAll(whole).isEmpty() and whole.exceptAll(banded).isEmpty()
