@@ -95,3 +95,20 @@ def click_to_play_conversion(impressions: DataFrame, clicks: DataFrame, catalog:
             .groupBy("model_version")
             .agg(F.count(F.lit(1)).alias("clicked"), F.count("conv").alias("converted"))
             .withColumn("conversion_rate", F.try_divide(F.col("converted"), F.col("clicked")).cast("double")))
+
+
+def recommendation_recall(matched_plays: DataFrame, impressions: DataFrame, days: int = 7) -> DataFrame:
+    """Per play date: watched (user, class) pairs, and those recommended in the ``days`` days before.
+
+    Impressions become distinct (user, class, date) rows, each of which counts
+    for the dates after it, so the join has equal keys only.
+    """
+    watched = (matched_plays.where(F.col("user_id").isNotNull() & F.col("event_date").isNotNull()
+                                   & F.col("class_id").isNotNull())
+               .select("event_date", "user_id", "class_id").distinct())
+    served = impressions.select("user_id", "class_id", F.to_date("served_at").alias("served")).distinct()
+    recommended = served.select("user_id", "class_id", F.explode(F.sequence(
+        F.date_add("served", 1), F.date_add("served", days))).alias("event_date")).distinct()
+    hits = watched.join(recommended.withColumn("hit", F.lit(1)), ["event_date", "user_id", "class_id"], "left")
+    return (hits.groupBy("event_date").agg(F.count(F.lit(1)).alias("watched"), F.count("hit").alias("recommended"))
+            .withColumn("recall", F.col("recommended") / F.col("watched")))

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.operators import catalog, preferences
+from playlens.operators import catalog, preferences, recommendations
 from playlens.plans.plays import PLAYS_CTE, plays
 from playlens.sources.tables import read_table
 
@@ -76,3 +76,24 @@ SELECT user_id, rhythm, b AS baseline_plays, c AS current_plays, b / tb AS basel
        sb / (tb * tb) AS baseline_concentration, sc / (tc * tc) AS current_concentration
 FROM pairs JOIN members USING (user_id)
 """
+
+
+def recommendation_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily share of the classes members watched that had been recommended to them in the week before."""
+    return recommendations.recommendation_recall(plays_with_catalog_class(spark, tables_dir),
+                                                 read_table(spark, tables_dir, "rec_impressions"))
+
+
+RECOMMENDATION_RECALL_SQL = _MATCHED_CTE + """
+, watched AS (
+  SELECT DISTINCT event_date, user_id, class_id FROM matched
+  WHERE event_date IS NOT NULL AND user_id IS NOT NULL AND class_id IS NOT NULL
+), judged AS (
+  SELECT event_date, EXISTS (SELECT 1 FROM rec_impressions r WHERE r.user_id = w.user_id AND r.class_id = w.class_id
+                             AND CAST(r.served_at AS DATE) BETWEEN w.event_date - 7 AND w.event_date - 1) AS hit
+  FROM watched w
+)
+SELECT event_date, count(*) AS watched, count(*) FILTER (WHERE hit) AS recommended,
+       CAST(count(*) FILTER (WHERE hit) AS DOUBLE) / count(*) AS recall
+FROM judged GROUP BY event_date
+"""

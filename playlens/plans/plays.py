@@ -77,7 +77,7 @@ CLEANED_PLAYS_SQL = PLAYS_CTE + "\nSELECT * FROM cleaned"
 def plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed play table; the first report on an export writes it, later ones read it."""
     export = table_path(tables_dir, "video_watched")
-    folder = stored_table(spark, export, "plays", lambda out: play_export.write_play_table(
+    folder = stored_table(spark, export, "plays", lambda out: play_export.write_report_table(
         play_export.ingest_play_export(play_export.read_play_export(spark, export)), out))
     return play_export.read_play_table(spark, folder)
 
@@ -85,7 +85,7 @@ def plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaned_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned play table; the first report that needs it writes it, later ones read it."""
     folder = stored_table(spark, table_path(tables_dir, "video_watched"), "cleaned_plays",
-                          lambda out: play_export.write_play_table(clean_plays(plays(spark, tables_dir)), out))
+                          lambda out: play_export.write_report_table(clean_plays(plays(spark, tables_dir)), out))
     return spark.read.schema(CLEANED_PLAYS).parquet(folder).select(*play_export.PLAY_COLUMNS)
 
 

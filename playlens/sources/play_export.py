@@ -93,6 +93,15 @@ def write_play_table(plays: DataFrame, path: str, mode: str = "errorifexists") -
     plays.hint("rebalance", "event_date").write.mode(mode).partitionBy("event_date").parquet(path)
 
 
+def write_report_table(plays: DataFrame, path: str) -> None:
+    """Write a play table for reports: rows of a date lie together, so that file statistics prune by date.
+
+    Unlike a table with a folder per date, it takes few files when it is small
+    and no listing of folders before each report.
+    """
+    plays.hint("rebalance", "event_date").sortWithinPartitions("event_date").write.parquet(path)
+
+
 def read_play_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a typed play table back with the columns in their usual order; it may be empty."""
     return spark.read.schema(PLAY_TABLE).parquet(path).select(*PLAY_COLUMNS)

@@ -43,6 +43,6 @@ def stored_table(spark: SparkSession, export: str, name: str, write: Callable[[s
     if complete is None:
         folder = f"{table}/{uuid.uuid4().hex}"
         write(folder)
-        spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(f"{table}/complete")
+        spark.range(1).select(F.lit(folder).alias("folder")).coalesce(1).write.mode("append").parquet(f"{table}/complete")
         complete = spark.read.parquet(f"{table}/complete")
     return complete.agg(F.min("folder")).first()[0]

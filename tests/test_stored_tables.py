@@ -13,9 +13,9 @@ def test_reports_do_not_deduplicate_the_export_again(spark, sf001):
         assert "hashpartitioning(event_id" not in plan
 
 
-def test_a_date_filter_reads_only_its_partitions(spark, sf001):
+def test_a_date_filter_reaches_the_stored_table(spark, sf001):
     day = plays.plays(spark, sf001).where("event_date = DATE'2024-04-01'")
-    assert "PartitionFilters: [isnotnull(event_date" in day._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(event_date), EqualTo(event_date" in day._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_changed_export_is_read_again(spark, odd_dir, tmp_path):
