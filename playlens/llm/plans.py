@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from playlens.llm import bpe, decontamination, exact_dedup, language_id, line_dedup, simhash, substrings, url_rules
+from playlens.llm import bpe, decontamination, exact_dedup, language_id, line_dedup, page_texts, simhash, substrings, url_rules
 from playlens.llm.frames import byte_slices, with_fields
 
 # File name of the vocabulary, in the folder that TOKENIZER_DIR names.
@@ -100,8 +100,9 @@ def repeated_document_strings(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Block or allow the url of every page; rules are mined from the pages that have a toxicity label."""
-    pages = table(spark, tables_dir, "pages").select("page_id", "url")
-    labels = table(spark, tables_dir, "labels").select(F.col("doc_id").alias("page_id"), (F.col("toxic") == 1).alias("unwanted"))
-    rules = url_rules.mine_rules(pages.join(labels, "page_id"))
-    return url_rules.judge(pages, rules).select("page_id", "host", "path", "rule", "verdict", "mined_rule")
+    """Block or allow the url of every page; rules are mined from the pages that hold a text with a toxicity label."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    labels = table(spark, tables_dir, "labels").select("doc_id", (F.col("toxic") == 1).alias("unwanted"))
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    rules = url_rules.mine_rules(page_texts.label_pages(pages, docs, labels))
+    return url_rules.judge(pages.drop("html"), rules).select("page_id", "host", "path", "rule", "verdict", "mined_rule")

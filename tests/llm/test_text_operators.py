@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playlens.llm import bpe, chat_format, decontamination, language_id, url_rules, warc
+from playlens.llm import bpe, chat_format, decontamination, language_id, plans, url_rules, warc
 
 WORDS = {"en": "the of and to in that was for with his they this have from".split(),
          "de": "der die und den von nicht mit ist auch eine über für sich wird".split(),
@@ -133,6 +133,21 @@ def test_mined_and_listed_url_rules(spark):
     assert url_rules.judge(pages.limit(0), rules).count() == 0
 
 
+def test_url_rules_are_mined_from_the_labels_of_the_texts_that_pages_hold(spark, tmp_path):
+    # made-up pages; the page with id i holds the text of document 99 - i
+    texts = {i: f"Text {i} says: 1 < {i} & so on.\nMore of it_{i}." for i in range(100)}
+    bad = {i for i in texts if i % 4 == 0}
+    pages = [(99 - i, f"http://site{i}.example.org/{'casino' if i in bad else 'news'}/{i}",
+              f"<nav>Home</nav><article><h1>Text {i}</h1><p>Text {i} says: 1 &lt; <b>{i}</b> &amp; so on.</p><!-- ad --><p>More of it_{i}."
+              "</p></article><footer>End</footer>") for i in texts]
+    pages += [(100, "http://new.example.org/casino/", None), (101, None, "<p>No article</p>")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame([*texts.items(), (100, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i in bad)) for i in [*texts, 100]], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = {r.page_id: (r.verdict, r.mined_rule) for r in plans.page_url_verdicts(spark, str(tmp_path)).collect()}
+    assert found == {i: ("block", "casino") if i == 100 or 99 - i in bad else ("allow", None) for i in range(102)}
+
+
 @pytest.mark.parametrize("partitions", ["1", "9"])
 def test_revisits_take_the_latest_earlier_response(spark, partitions):
     day = dt.datetime(2024, 1, 1)
