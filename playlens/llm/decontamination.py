@@ -3,23 +3,24 @@
 The automaton holds every word sequence of the test items. Each document's
 words are streamed through it while the length of the longest match ending at
 the current word is tracked; once that length reaches the window, the words of
-the window are marked. Items are handled in blocks of bounded size, so a large
-benchmark means more passes over the documents, not a larger broadcast.
+the window are marked. Items are handled in blocks of bounded size, one after
+the other: a large benchmark means more passes over the documents, not a larger
+broadcast. What a pass finds is stored before the next block is read.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from playlens.llm.frames import byte_slices, free_name, with_fields
+from playlens.sources.workspace import run_dir
 
 WINDOW = 10
 # Words of test items in one automaton (a few hundred bytes each in every Python worker).
@@ -32,6 +33,8 @@ _WORD = re.compile(rb"[^ ]+")
 # ``clean`` is the text without its marked words, or null where no word is marked.
 RESULT = ("struct<n_words:bigint,n_hit:bigint,item_ids:array<string>,"
           "spans:array<struct<first:int,last:int>>,clean:string>")
+# What one block of items marks in a text.
+PART = "item_ids array<string>, spans array<struct<first:int,last:int>>"
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -179,19 +182,33 @@ def _mark(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col
         _pieces(window, max(window, block_words // 20)), "item_id string, words string, n long")
     pieces = pieces.distinct().checkpoint()
     blocks = 1 + int(pieces.agg(F.sum("n")).first()[0] or 0) // block_words
-    found = []
+    name, text = free_name(docs, "_found"), F.col(f"`{text_col}`")
+    if blocks == 1:
+        scan, _ = _scanner(docs, _collected(pieces), window)
+        return docs.withColumn(name, scan(text)), name
+    out, key = run_dir(docs.sparkSession, "decontamination"), free_name(docs, "_text_key")
     for i in range(blocks):
-        block = pieces.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == i).select("item_id", "words").collect()
-        scan = _scanner(docs, [(r[0], r[1].encode().split()) for r in block], window)
-        found.append(scan(F.col(f"`{text_col}`")))
-    name = free_name(docs, "_found")
-    if blocks > 1:
-        found = [arrow_udf(_merge_blocks, RESULT)(F.col(f"`{text_col}`"), F.array(*[f.dropFields("clean") for f in found]))]
-    return docs.withColumn(name, found[0]), name
+        scan, shared = _scanner(docs, _collected(pieces.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == i)), window)
+        found = docs.select(_text_key(text).alias(key), scan(text).alias("found")).where("found.n_hit > 0")
+        found.select(key, "found.item_ids", "found.spans").write.parquet(f"{out}/block={i}")
+        shared.destroy()
+    # equal texts have equal spans, so the set of them has one entry per block
+    parts = docs.sparkSession.read.schema(f"`{key}` string, {PART}").parquet(*[f"{out}/block={i}" for i in range(blocks)])
+    united = parts.groupBy(key).agg(F.collect_set(F.struct("item_ids", "spans")).alias(name))
+    joined = docs.withColumn(key, _text_key(text)).join(united, key, "left").drop(key)
+    return joined.withColumn(name, arrow_udf(_merge_blocks, RESULT).asNondeterministic()(text, F.col(name))), name
+
+
+def _text_key(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def _collected(pieces: DataFrame) -> list[tuple[str | None, list[bytes]]]:
+    return [(r[0], r[1].encode().split()) for r in pieces.select("item_id", "words").collect()]
 
 
 def _scanner(docs: DataFrame, items: list[tuple[str | None, list[bytes]]], window: int):
-    """Arrow UDF that streams texts through the automaton of one block of items."""
+    """Arrow UDF that streams texts through the automaton of one block of items, and the broadcast it reads."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def scan_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -200,7 +217,7 @@ def _scanner(docs: DataFrame, items: list[tuple[str | None, list[bytes]]], windo
             yield _results([_scan(automaton, text) for some in byte_slices(column) for text in some])
 
     # a filter on the result must not make Spark scan the texts a second time
-    return arrow_udf(scan_texts, RESULT).asNondeterministic()
+    return arrow_udf(scan_texts, RESULT).asNondeterministic(), shared
 
 
 def _scan(automaton: ItemAutomaton, text: bytes | None) -> tuple[int, np.ndarray, list[str], bytes | None]:
@@ -227,10 +244,11 @@ def _merge_blocks(texts: pa.Array, blocks: pa.Array) -> pa.Array:
     marked = iter(blocks.to_pylist())
     for some in byte_slices(texts):
         for text, parts in zip(some, marked):
-            hit = np.zeros(parts[0]["n_words"], bool)
-            for span in (s for p in parts for s in p["spans"]):
-                hit[span["first"]:span["last"] + 1] = True
-            names = reduce(set.union, (set(p["item_ids"]) for p in parts))
+            hit, names = np.zeros(len(words_of(text)), bool), set()
+            for part in parts or []:
+                names.update(part["item_ids"])
+                for span in part["spans"]:
+                    hit[span["first"]:span["last"] + 1] = True
             runs = _runs(hit)
             rows.append((len(hit), runs, sorted(names), _cut(text, runs)))
     return _results(rows)

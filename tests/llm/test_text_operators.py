@@ -72,6 +72,21 @@ def test_contamination_matches_brute_force(spark, block_words):
     assert [(r.n_words, r.n_hit, r.item_ids) for r in found] == brute_hits(texts, items, 6)
 
 
+def test_blocks_of_items_are_scanned_one_at_a_time(spark):
+    passages = [" ".join(f"w{i}x{j}" for j in range(12)) for i in range(6)]
+    items = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    rest = " and more " * 20
+    texts = [f"{passages[0]}{rest}{passages[5]}", f"{passages[0]}{rest}{passages[5]}", rest, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_contamination(docs, items, block_words=12)
+    # the blocks' results are stored, so no automaton is left in the plan
+    assert "scan_texts" not in found._jdf.queryExecution().toString()
+    assert [(r.n_words, r.n_hit, r.item_ids) for r in found.orderBy("doc_id").collect()] == [
+        (64, 24, ["0", "5"]), (64, 24, ["0", "5"]), (40, 0, []), (0, 0, [])]
+    clean = decontamination.remove_contamination(docs, items, block_words=12).orderBy("doc_id").collect()
+    assert [r.text for r in clean] == [rest, rest, rest, None]
+
+
 def test_marked_passages_are_cut_out(spark):
     item = "Which rivers meet near the old stone bridge of the town"
     docs = spark.createDataFrame([(1, f"Before it: {item.upper()}! And much more is said after it, on and on, é.", 7),
