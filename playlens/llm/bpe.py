@@ -58,7 +58,7 @@ class Vocabulary:
     first_symbols: np.ndarray  # byte -> id inside a word, id at a word's end
     specials: dict[str, int]
     pattern: str
-    encoded: dict[str, bytes] = field(default_factory=dict)
+    encoded: dict[str | int, bytes] = field(default_factory=dict)
 
     @classmethod
     def read(cls, text: str) -> Vocabulary:
@@ -93,12 +93,15 @@ class Vocabulary:
         names = sorted(self.specials, key=len, reverse=True)
         return re.compile("(" + "|".join(map(re.escape, names)) + ")")
 
-    def split(self, text: str) -> list[str]:
-        """The stretches of a text between white space, special tokens among them."""
+    def split(self, text: str) -> list[str | int]:
+        """The stretches of a text between white space; special tokens among them as their ids.
+
+        Only the exact string is a special token, not one that lower-casing makes equal to it.
+        """
         if not any(s in text for s in self.specials):
             return self._split_plain(text)
         parts = self._special_splitter.split(text)
-        return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else self._split_plain(part))]
+        return [w for i, part in enumerate(parts) for w in ([self.specials[part]] if i % 2 else self._split_plain(part))]
 
     def _split_plain(self, text: str) -> list[str]:
         if not text.isascii():
@@ -138,8 +141,8 @@ class Vocabulary:
             self.encoded.clear()
         known = self.encoded
         known[""] = b""
-        for special, i in self.specials.items():
-            known[special] = np.array([i], "<u4").tobytes()
+        for i in self.specials.values():
+            known[i] = np.array([i], "<u4").tobytes()
         split = [self.split(t) for t in texts]
         new = {s: self._splitter.findall(s) for s in set().union(*split).difference(known)}
         words = list({w for parts in new.values() for w in parts})

@@ -105,7 +105,8 @@ def test_tokens_equal_the_tokenizer_library(spark):
     library.no_truncation()
     library.no_padding()
     pick = random.Random(2)
-    texts = ["", "  \n", "aaaaaaaa aaa", "ΑΣ ΟΔΟΣ", "It's <|endoftext|>done<|startoftext|>", "é \x1c\x1d x\x85y", "😀😀!!",
+    texts = ["", "  \n", "aaaaaaaa aaa", "ΑΣ ΟΔΟΣ", "It's <|endoftext|>done<|startoftext|>", "a <|ENDOFTEXT|> b <|endoftext|>",
+             "é \x1c\x1d x\x85y", "😀😀!!",
              "z" * 5000, *["".join(pick.choices("ab cdE'sé.,12\n", k=80)) for _ in range(200)]]
     docs = spark.createDataFrame([*enumerate(texts), (-1, None)], "doc_id long, text string")
     encoded = bpe.encode(docs, path)
