@@ -8,6 +8,7 @@ fails can so be run again on its own.
 from __future__ import annotations
 
 import os
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,14 @@ from playlens.llm.plans import VOCABULARY, table
 from playlens.sources.workspace import materialize, run_dir
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts whose language can't be told."""
-    return language_id.drop_undetermined(docs)
+# Languages of the texts to keep, as the documents' labels name them; None keeps all that are labelled.
+LANGUAGES: tuple[str, ...] | None = None
+
+
+def keep_wanted_languages(spark: SparkSession, docs: DataFrame, tables_dir: str,
+                          languages: Collection[str] | None = None) -> DataFrame:
+    """Keep texts predicted to be in one of ``languages``, by default those of ``LANGUAGES``."""
+    return language_id.keep_languages(docs, LANGUAGES if languages is None else languages)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,7 +52,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 STAGES = [
-    ("language identification", keep_known_languages),
+    ("language identification", keep_wanted_languages),
     ("exact deduplication", drop_exact_duplicates),
     ("near deduplication", drop_near_duplicates),
     ("benchmark decontamination", remove_benchmark_text),

@@ -7,7 +7,7 @@ buckets) and is broadcast. ``predict`` scores every whole text with it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -153,18 +153,26 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
     return with_fields(docs, prediction(docs, text_col, model), ["lang_pred", "score"])
 
 
-def drop_undetermined(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``docs`` without the texts whose language can't be told: null, empty or without a letter.
+def keep_languages(docs: DataFrame, languages: Collection[str] | None = None, text_col: str = "text",
+                   lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text is predicted to be in one of ``languages``.
 
-    The model is learned from the labelled rows of ``docs``. If there are none,
-    no language can be told and all rows stay.
+    The model is learned from the labelled rows of ``docs``; a row's own label
+    does not decide. By default all learned languages are wanted. Texts that are
+    null, empty or without a letter are dropped in any case. If no row is
+    labelled, texts with a letter stay by default. A wanted language that no row
+    is labelled with can't be told and raises ValueError, unless ``docs`` is empty.
     """
     model = train(docs, text_col, lang_col)
+    unknown = sorted(set(languages or ()).difference(model.languages))
+    if unknown and not docs.isEmpty():
+        raise ValueError(f"no labelled texts to learn these languages from: {', '.join(unknown)}")
     if not model.languages:
-        return docs
+        return docs.where(F.col(f"`{text_col}`").rlike(r"\p{L}"))
+    wanted = model.languages if languages is None else list(languages)
     name = free_name(docs, "_predicted")
     predicted = docs.withColumn(name, prediction(docs, text_col, model))
-    return predicted.where(F.col(name)["lang_pred"] != UNDETERMINED).drop(name)
+    return predicted.where(F.col(name)["lang_pred"].isin(wanted)).drop(name)
 
 
 def held_out(docs: DataFrame, id_col: str = "doc_id", parts: int = 3, part: int = 1) -> Column:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from playlens.llm import bpe, chat_format, decontamination, language_id, plans, url_rules, warc
 
 WORDS = {"en": "the of and to in that was for with his they this have from".split(),
@@ -34,11 +35,25 @@ def test_language_is_learned_and_held_out_rows_are_right(spark):
     judged = [r for r in found if r.held_out and r.lang_pred != "und"]
     assert np.mean([r.lang_pred == r.lang for r in judged]) > 0.95
     assert all(0 <= r.score <= 1 for r in found)
-    kept = language_id.drop_undetermined(docs)
+    kept = language_id.keep_languages(docs)
     assert kept.columns == docs.columns and kept.count() == len(found) - 3
     assert language_id.identify(docs.limit(0)).count() == 0
 
 
+def test_only_wanted_languages_are_kept(spark):
+    rows = [(t, lang) for lang in WORDS for t in sentences(lang, 60, ord(lang[0]))]
+    # the last two have a wrong label and none; the text decides
+    docs = spark.createDataFrame([*rows, (None, "en"), ("12", "en"), ("der die und nicht mit", "en"), ("the of and to in", None)],
+                                 "text string, lang string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_wanted_languages(spark, docs, "", ["en", "fr"]).collect()]
+    assert sorted(kept, key=str) == sorted([r for r in rows if r[1] != "de"] + [("the of and to in", None)], key=str)
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert language_id.keep_languages(unlabelled).count() == len(rows) + 2
+    with pytest.raises(ValueError, match="xx"):
+        language_id.keep_languages(docs, ["en", "xx"])
+    assert language_id.keep_languages(docs.limit(0), ["en"]).count() == 0
+
+
 def brute_hits(texts: list[str | None], items: list[tuple], window: int) -> list[tuple]:
     split = [[w.decode() for w in decontamination.words_of((t or "").encode())] for t in texts]
     parts = []
