@@ -84,24 +84,25 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
           texts_per_language: int = TRAIN_TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Fit the model on about ``texts_per_language`` texts of each language.
+    """Fit the model on about ``texts_per_language`` distinct texts of each language.
 
     The sample is chosen by a hash of the text, so it does not depend on row
-    order or partitioning; languages with fewer texts are used whole. Rows with
+    order or partitioning; languages with fewer texts are used whole. A text
+    that many rows of a language repeat counts once. Rows with
     a null text or language are left out. Without any labelled text the model
     knows no language and ``predict`` answers ``und`` throughout.
     """
     rows = labelled.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").alias("lang")).where(
-        "text is not null and lang is not null")
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"))
+        "text is not null and lang is not null").withColumn("hash", F.xxhash64("text"))
+    sizes = rows.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("texts"))
     spread = 1_000_000
-    share = F.least(F.lit(spread), F.ceil(F.lit(spread * texts_per_language) / F.col("rows")))
+    share = F.least(F.lit(spread), F.ceil(F.lit(spread * texts_per_language) / F.col("texts")))
     limits = {r["lang"]: r["share"] for r in sizes.select("lang", share.alias("share")).collect()}
     if not limits:
         return LanguageModel([], np.zeros(0), np.zeros((BUCKETS, 0)))
     limit = F.element_at(F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]), F.col("lang"))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(spread)) < limit)
-    counted = sample.mapInArrow(_count_ngrams, "lang string, bucket int, n long")
+    sample = rows.where(F.pmod("hash", F.lit(spread)) < limit).dropDuplicates(["lang", "hash"])
+    counted = sample.select("text", "lang").mapInArrow(_count_ngrams, "lang string, bucket int, n long")
     table = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     if not table.num_rows:
         return LanguageModel([], np.zeros(0), np.zeros((BUCKETS, 0)))

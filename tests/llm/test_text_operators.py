@@ -54,6 +54,14 @@ def test_only_wanted_languages_are_kept(spark):
     assert language_id.keep_languages(docs.limit(0), ["en"]).count() == 0
 
 
+def test_repeated_texts_count_once_in_training(spark):
+    few = [(t, "de") for t in sentences("de", 3, 1)] * 400
+    many = [(t, "en") for t in sentences("en", 6, 2)]
+    model = language_id.train(spark.createDataFrame(few + many, "text string, lang string"), texts_per_language=6)
+    assert model.languages == ["de", "en"]
+    assert np.exp(model.log_prior) == pytest.approx([3 / 9, 6 / 9])
+
+
 def brute_hits(texts: list[str | None], items: list[tuple], window: int) -> list[tuple]:
     split = [[w.decode() for w in decontamination.words_of((t or "").encode())] for t in texts]
     parts = []
