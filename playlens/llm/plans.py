@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from playlens.llm import bpe, decontamination, exact_dedup, language_id, line_dedup, page_texts, simhash, substrings, url_rules
+from playlens.llm import bpe, decontamination, exact_dedup, language_id, line_dedup, nearest, page_texts, simhash, substrings, url_rules
 from playlens.llm.frames import byte_slices, with_fields
 
 # File name of the vocabulary, in the folder that TOKENIZER_DIR names.
@@ -106,3 +106,9 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     rules = url_rules.mine_rules(page_texts.label_pages(pages, docs, labels))
     return url_rules.judge(pages.drop("html"), rules).select("page_id", "host", "path", "rule", "verdict", "mined_rule")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty nearest rows for every twentieth row of the embeddings."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return nearest.nearest_vectors(vectors, F.col("vec_id") % 20 == 0)
