@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlens.sources.workspace import shared_dir
+
 
 def _least_neighbour(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("least"))
@@ -37,6 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     shuffled; the links are checkpointed after each round. Nodes without a link
     to another node don't appear.
     """
+    shared_dir(links.sparkSession)
     a, b = (F.col(f"`{c}`") for c in links.columns)
     links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a <> b").distinct().checkpoint()
     before, now = None, _state(links)

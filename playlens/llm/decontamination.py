@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from playlens.llm.frames import byte_slices, free_name, with_fields
-from playlens.sources.workspace import run_dir
+from playlens.sources.workspace import run_dir, shared_dir
 
 WINDOW = 10
 # Words of test items in one automaton (a few hundred bytes each in every Python worker).
@@ -177,6 +177,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, text_col: str = "text"
 def _mark(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
           item_text_col: str = "text", window: int = WINDOW, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, str]:
     """``docs`` with one more column, a struct of what was found, and that column's name."""
+    shared_dir(docs.sparkSession)
     pieces = items.select(F.col(f"`{item_id_col}`").cast("string").alias("item_id"),
                           F.col(f"`{item_text_col}`").alias("words")).mapInArrow(
         _pieces(window, max(window, block_words // 20)), "item_id string, words string, n long")

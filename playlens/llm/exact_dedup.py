@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.llm.frames import rows_with_keys
+from playlens.sources.workspace import shared_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # A chunk ends after a full stop or line end, once it has the least length; it never exceeds the greatest.
@@ -80,6 +81,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     exactly one of them stays. Null ids rank below all others.
     ``text_sha256`` is the digest of the lower-cased text.
     """
+    shared_dir(docs.sparkSession)
     listed = recipes(docs, id_col, text_col, chunk_hash)
     groups = listed.groupBy("recipe").agg(
         F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("group_size"))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from playlens.llm.frames import byte_slices, free_name
+from playlens.sources.workspace import shared_dir
 
 MIN_CHARS = 40
 MIN_DOCS = 5
@@ -142,6 +143,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     as one document below all others. ``text_key`` tells texts under one id apart.
     """
     text = F.col(f"`{text_col}`")
+    shared_dir(docs.sparkSession)
     hashed = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), text_key(text).alias("text_key"), text.alias("text"))
     hashed = hashed.mapInArrow(_hash_lines(min_chars), "hash binary, id bigint, text_key bigint, lines array<int>")
     order = [F.col("hash"), F.col("id").desc_nulls_last(), F.col("text_key")]
@@ -173,11 +175,12 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def with_dropped(docs: DataFrame, drops: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the ``dropped`` bitmap of ``repeated_lines``, null where nothing is dropped."""
+def with_dropped(docs: DataFrame, drops: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 name: str = "dropped") -> DataFrame:
+    """``docs`` with the bitmap of ``repeated_lines`` as column ``name``, null where nothing is dropped."""
     key = free_name(docs, "_text_key")
-    right = drops.select(F.col("id").alias("_drop_id"), F.col("text_key").alias("_drop_key"), "dropped")
-    left = docs.drop("dropped").withColumn(key, text_key(F.col(f"`{text_col}`")))
+    right = drops.select(F.col("id").alias("_drop_id"), F.col("text_key").alias("_drop_key"), F.col("dropped").alias(name))
+    left = docs.drop(name).withColumn(key, text_key(F.col(f"`{text_col}`")))
     same = (left[key] == right["_drop_key"]) & left[f"`{id_col}`"].eqNullSafe(right["_drop_id"])
     return left.join(right, same, "left").drop("_drop_id", "_drop_key", key)
 
@@ -195,6 +198,6 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         rows = zip((t for some in byte_slices(texts) for t in some), maps.to_pylist())
         return pa.array([t if m is None else keep_lines(t, m)[2] for t, m in rows], pa.binary()).cast(pa.string())
 
-    marked = with_dropped(docs, repeated_lines(docs, id_col, text_col, **options), id_col, text_col)
-    text = arrow_udf(cut, "string")(F.col(f"`{text_col}`"), F.col("dropped"))
-    return marked.withColumn(text_col, text).select(*[F.col(f"`{c}`") for c in docs.columns if c != "dropped"])
+    name = free_name(docs, "_dropped")
+    marked = with_dropped(docs, repeated_lines(docs, id_col, text_col, **options), id_col, text_col, name)
+    return marked.withColumn(text_col, arrow_udf(cut, "string")(F.col(f"`{text_col}`"), F.col(name))).drop(name)

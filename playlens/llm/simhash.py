@@ -22,6 +22,7 @@ from pyspark.sql.functions import arrow_udf
 
 from playlens.llm.components import connected_components
 from playlens.llm.frames import byte_slices, rows_with_keys
+from playlens.sources.workspace import shared_dir
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -160,6 +161,7 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS, node_li
     ``fingerprints`` has one bigint column; repeats and nulls are ignored. The
     links span the same components as all close pairs do, without listing every pair.
     """
+    shared_dir(fingerprints.sparkSession)
     value = F.col(f"`{fingerprints.columns[0]}`")
     distinct = fingerprints.select(value.alias("f")).where("f is not null").distinct()
     blocks = max_bits + 1
@@ -208,6 +210,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows come back repeated; null ids are ignored for the smallest id.
     ``component`` is one fingerprint of the component, ``text_key`` is a hash that tells texts under one id apart.
     """
+    shared_dir(docs.sparkSession)
     text = F.col(f"`{text_col}`")
     marked = docs.select(F.col(f"`{id_col}`").alias("id"), fingerprint_column(text, shingle_words).alias("fingerprint"),
                          F.xxhash64(text).alias("text_key")).checkpoint()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playlens.llm.exact_dedup import LOWER, UPPER
 from playlens.llm.frames import free_name
+from playlens.sources.workspace import shared_dir
 
 BLOCK, ALLOW = "block", "allow"
 # Share of labelled urls that a rule's tokens and the unwanted mark must hold together, and of those with its tokens.
@@ -50,6 +51,7 @@ def mine_rules(labelled: DataFrame, url_col: str = "url", unwanted_col: str = "u
     null label are left out. A rule is dropped when one with fewer
     of its tokens is at least as confident.
     """
+    shared_dir(labelled.sparkSession)
     rows = labelled.where(F.col(f"`{unwanted_col}`").isNotNull())
     mark = F.when(F.col(f"`{unwanted_col}`"), F.array(F.lit(_UNWANTED))).otherwise(F.array().cast("array<string>"))
     items = rows.select(F.concat(tokens_of(F.col(f"`{url_col}`")), mark).alias("items")).checkpoint()

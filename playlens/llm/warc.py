@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlens.sources.workspace import shared_dir
+
 # Headers that describe the stored body or one connection; a 304 answer must not change them.
 FIXED_HEADERS = ["connection", "content-encoding", "content-length", "content-range", "content-type", "keep-alive",
                  "proxy-authenticate", "proxy-authorization", "te", "trailer", "transfer-encoding", "upgrade"]
@@ -23,8 +25,8 @@ FIXED_HEADERS = ["connection", "content-encoding", "content-length", "content-ra
 def canonical_url(url: Column) -> Column:
     """Scheme and host in lower case, no default port, no fragment, ``/`` for an empty path."""
     url = F.regexp_replace(F.trim(url), r"#.*$", "")
-    head = F.lower(F.regexp_extract(url, r"^[^:/?#]+://[^/?#]*", 0))
-    rest = F.substr(url, F.length(head) + 1)
+    written = F.regexp_extract(url, r"^[^:/?#]+://[^/?#]*", 0)
+    rest, head = F.substr(url, F.length(written) + 1), F.lower(written)  # in lower case it can be longer
     head = F.regexp_replace(F.regexp_replace(head, r"^(http://.*):80$", "$1"), r"^(https://.*):443$", "$1")
     return F.concat(head, F.when((head != "") & ~rest.startswith("/"), F.lit("/")).otherwise(F.lit("")), rest)
 
@@ -82,6 +84,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     url or time can't be matched and count as ``no_response``. A repeated
     response record is used once.
     """
+    shared_dir(records.sparkSession)
     known = F.col("record_type").isin("response", "revisit")
     keyed = records.where(known).select(
         "record_id", canonical_url(F.col("url")).alias("key"), F.col("captured_at").alias("at"),
@@ -101,5 +104,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.when(resolved, merge_headers(F.col("source")["headers"], F.col("headers"))).otherwise(F.col("headers")).alias("headers"))
     bodies = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("source_id")).agg(
         F.first("payload").alias("payload"))
-    return merged.join(bodies, "source_id", "left").select(
-        "record_id", "canonical_url", "captured_at", "source_id", "outcome", "headers", "payload")
+    # records without a source would all meet in one task
+    whole = merged.where("source_id is not null").join(bodies, "source_id", "left").unionByName(
+        merged.where("source_id is null").withColumn("payload", F.lit(None).cast(bodies.schema["payload"].dataType)))
+    return whole.select("record_id", "canonical_url", "captured_at", "source_id", "outcome", "headers", "payload")

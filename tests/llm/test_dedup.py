@@ -154,3 +154,20 @@ def test_overfull_keys_are_cut_again(spark, docs, monkeypatch):
                                    substrings.remove_repeated_strings])
 def test_empty_tables(spark, apply):
     assert apply(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_long_texts_are_cut_in_windows(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "WINDOW", 500)
+    pick = random.Random(8)
+    body = "".join(pick.choices("abcdef ", k=5000))
+    rows = [(1, body), (2, "start " + body[1200:3100] + " end"), (3, "".join(pick.choices("uvwxyz ", k=900)))]
+    found = substrings.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {1: 1900, 2: 1900, 3: 0}
+
+
+def test_dropping_lines_keeps_columns_of_any_name(spark):
+    line = "a line made up for this test, long enough to count"
+    rows = spark.createDataFrame([(i, line, "x", 7) for i in range(6)], "doc_id long, text string, Dropped string, _dropped int")
+    kept = line_dedup.drop_repeated_lines(rows)
+    assert kept.columns == rows.columns
+    assert sorted(map(tuple, kept.collect())) == [(i, line if i == 5 else "", "x", 7) for i in range(6)]

@@ -217,3 +217,8 @@ def test_revisits_take_the_latest_earlier_response(spark, partitions):
     assert [found[k].outcome for k in "ntu"] == ["no_response", "no_response", "unvalidated"]
     assert warc.resolve_revisits(frame.limit(0)).count() == 0
     assert Counter(r.canonical_url for r in found.values()).keys() == {None, "http://example.org/"}
+
+
+def test_canonical_url_keeps_the_path_where_lower_case_is_longer(spark):
+    urls = spark.createDataFrame([("http://İİ.com/ab",), ("HTTP://Example.org:80#x",)], "url string")
+    assert [r[0] for r in urls.select(warc.canonical_url(F.col("url"))).collect()] == ["http://i̇i̇.com/ab", "http://example.org/"]
