@@ -11,28 +11,38 @@ breadth first; this finds the common prefixes of neighbouring suffixes in
 ascending order of length and stops at the minimum length. Neighbours that are
 still open then share a string of that length.
 
-Identical pieces are joined before they are moved, so many copies of a passage
-cost no more than two.
+The texts stay where they are. A first scan counts the pieces under each key,
+and a second one hands on only pieces that repeat a key, with their bytes only
+where pieces with that key differ. Identical pieces are joined before they are
+sorted, so many copies of a passage cost no more than two.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from playlens.llm.frames import byte_slices, free_name, with_fields
+from playlens.sources.workspace import shared_dir
 
 LENGTH = 200
 GRAM = 32
 # Symbols that are suffix-sorted together (about 80 bytes of memory each).
 BLOCK_SYMBOLS = 1 << 21
-_PIECES = "key bigint, digest bigint, id bigint, text_key bigint, start int, strings int, looped boolean"
+# Strings of a text that are cut into pieces at a time.
+WINDOW = 1 << 20
+# Size of the filters for keys, and how many contents a task remembers having sent.
+FILTER_BITS, REMEMBERED = 1 << 27, 1 << 18
+BATCH_ROWS = 4096
+_PIECES = "key bigint, digest bigint, id bigint, text_key bigint, start int, strings int, piece binary"
 _RANGES = "array<struct<first:int,last:int>>"
 
 
@@ -68,32 +78,79 @@ def cut_pieces(text: bytes, length: int = LENGTH, seed: int = 0) -> tuple[np.nda
             np.logical_or.reduceat(again, starts))
 
 
-def _piece_rows(length: int):
-    """For batches of (id, text_key, text): one row per piece, without its text."""
+def pieces_of(text: bytes, length: int = LENGTH) -> Iterator[tuple[int, int, int, bool]]:
+    """Key, first start, number of strings and loop mark of all pieces, from one window of a long text at a time."""
+    for offset in range(0, len(text) - length + 1, WINDOW):
+        key, start, strings, looped = cut_pieces(text[offset:offset + WINDOW + length - 1], length)
+        yield from zip(key.tolist(), (start + offset).tolist(), strings.tolist(), looped.tolist())
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _piece_keys(length: int):
+    """For batches of texts: key, digest and loop mark of every piece."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
         for batch in batches:
+            for some in byte_slices(batch.column(0)):
+                found = ((key, digest(text[start:start + strings + length - 1]) - 2 ** 63, looped)
+                         for text in some if text for key, start, strings, looped in pieces_of(text, length))
+                for block in batched(found, BATCH_ROWS):
+                    key, digests, looped = zip(*block)
+                    yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(digests, pa.int64()), pa.array(looped)],
+                                                     ["key", "digest", "looped"])
+
+    return keys
+
+
+def key_bits(keys: DataFrame) -> np.ndarray:
+    """A bit for the remainder of every key in the one column of ``keys``: 16 MB, however many there are."""
+    bit = F.pmod(F.col(keys.columns[0]), F.lit(FILTER_BITS)) + 1
+    blocks = keys.groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for block, found in blocks.collect():
+        bits[(block - 1) * len(found):block * len(found)] = np.frombuffer(found, np.uint8)
+    return bits
+
+
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False for keys that are surely not among those that ``bits`` was made of."""
+    at = np.mod(keys, FILTER_BITS)
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _wanted_pieces(length: int, wanted: Broadcast, varied: Broadcast):
+    """For batches of (id, text_key, text): the pieces that may have a wanted key.
+
+    Of those that may have variants a task also hands on the bytes, once for each
+    content that it remembers.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest, sent = xxhash.xxh3_64_intdigest, set()
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+
+        def found(batch: pa.RecordBatch) -> Iterator[tuple]:
             ids, keys = iter(batch.column(0).to_pylist()), iter(batch.column(1).to_pylist())
             for some in byte_slices(batch.column(2)):
-                columns = [[], [], [], [], [], [], []]
                 for text, row_id, text_key in zip(some, ids, keys):
-                    key, start, strings, looped = cut_pieces(text or b"", length)
-                    ends = start + strings + length - 1
-                    digests = np.array([digest(text[a:b]) for a, b in zip(start.tolist(), ends.tolist())], np.uint64)
-                    columns[0].append(key)
-                    columns[1].append(digests.view(np.int64))
-                    columns[2] += [row_id] * len(key)
-                    columns[3] += [text_key] * len(key)
-                    columns[4].append(start)
-                    columns[5].append(strings)
-                    columns[6].append(looped)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(columns[0])), pa.array(np.concatenate(columns[1])),
-                     pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.int64()),
-                     pa.array(np.concatenate(columns[4]), pa.int32()), pa.array(np.concatenate(columns[5]), pa.int32()),
-                     pa.array(np.concatenate(columns[6]))],
-                    ["key", "digest", "id", "text_key", "start", "strings", "looped"])
+                    pieces = list(pieces_of(text or b"", length))
+                    key = np.array([p[0] for p in pieces], np.int64)
+                    vary = may_hold(varied.value, key)
+                    for i in np.flatnonzero(may_hold(wanted.value, key)).tolist():
+                        _, start, strings, _ = pieces[i]
+                        piece = text[start:start + strings + length - 1]
+                        name = digest(piece) - 2 ** 63
+                        new = vary[i] and name not in sent
+                        if new:
+                            sent.add(name)
+                        yield pieces[i][0], name, row_id, text_key, start, strings, piece if new else None
+
+        for batch in batches:
+            for block in batched(found(batch), BATCH_ROWS):
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*block), kinds)],
+                                                 ["key", "digest", "id", "text_key", "start", "strings", "piece"])
+            if len(sent) > REMEMBERED:
+                sent.clear()
 
     return cut
 
@@ -171,33 +228,31 @@ def _ranges(marked: np.ndarray, offset: int = 0) -> list[dict[str, int]]:
 
 
 def _expand(length: int):
-    """For batches of (key, origin, digest, offset, piece): the ranges of repeated strings of each piece."""
+    """For (key, origin, digest, offset, piece) in order of keys: the ranges of repeated strings of each piece."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = sorted((row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns])),
-                      key=lambda row: row[0])
+        def ranges(block: list[tuple]) -> pa.RecordBatch:
+            marked = repeated_starts([r[4] for r in block], length)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([r[1] for r in block], pa.int64()), pa.array([r[2] for r in block], pa.int64()),
+                 pa.array([_ranges(m, r[3]) for m, r in zip(marked, block)],
+                          pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))],
+                ["key", "digest", "ranges"])
+
         block, size = [], 0
-        for i, row in enumerate(rows):
-            block.append(row)
-            size += len(row[4])
-            if i + 1 == len(rows) or size > BLOCK_SYMBOLS and rows[i + 1][0] != row[0]:
-                marked = repeated_starts([r[4] for r in block], length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[1] for r in block], pa.int64()), pa.array([r[2] for r in block], pa.int64()),
-                     pa.array([_ranges(m, r[3]) for m, r in zip(marked, block)],
-                              pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))],
-                    ["key", "digest", "ranges"])
-                block, size = [], 0
+        for batch in batches:
+            for row in zip(*[c.to_pylist() for c in batch.columns]):
+                if size > BLOCK_SYMBOLS and row[0] != block[-1][0]:
+                    yield ranges(block)
+                    block, size = [], 0
+                block.append(row)
+                size += len(row[4])
+        if block:
+            yield ranges(block)
 
     return expand
 
 
-def _extract(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-    """The bytes of the wanted pieces of each text."""
-    rows = zip((t for some in byte_slices(texts) for t in some), wanted.to_pylist())
-    return pa.array([[t[p["start"]:p["end"]] for p in parts] for t, parts in rows], pa.list_(pa.binary()))
-
-
 def _cut_again(length: int, seed: int):
     """Cut pieces of an overfull key once more, by another hash."""
 
@@ -239,41 +294,28 @@ def repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     repeat id and text count as copies, so both are covered. Ranges of one
     document may touch or overlap; documents without any don't appear.
     """
-    text = F.col(f"`{text_col}`")
-    keyed = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    pieces = keyed.mapInArrow(_piece_rows(length), _PIECES)
-    keys = pieces.groupBy("key").agg(
+    spark, text = docs.sparkSession, F.col(f"`{text_col}`")
+    shared_dir(spark)
+    keys = docs.select(text).mapInArrow(_piece_keys(length), "key bigint, digest bigint, looped boolean").groupBy("key").agg(
         F.count("*").alias("n"), ((F.min("digest") != F.max("digest")) | F.max("looped")).alias("varied")).where(
-        "n > 1 or varied").drop("n")
-    found = pieces.join(keys, "key").checkpoint()
-    distinct = found.groupBy("key", "digest").agg(
-        F.count("*").alias("n"), F.min(F.struct("id", "text_key", "start", "strings")).alias("at"), F.first("varied").alias("varied"))
-    distinct = distinct.checkpoint()
+        "n > 1 or varied").drop("n").checkpoint()
+    wanted = spark.sparkContext.broadcast(key_bits(keys.select("key")))
+    varied = spark.sparkContext.broadcast(key_bits(keys.where("varied").select("key")))
+    keyed = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    found = keyed.mapInArrow(_wanted_pieces(length, wanted, varied), _PIECES).join(keys, "key").checkpoint()
     # all strings of a piece with a copy are repeated; the others are looked for among their key's pieces
-    copied = distinct.where("n > 1").select(
-        "key", "digest", F.array(F.struct(F.lit(0).alias("first"), (F.col("at.strings") - 1).alias("last"))).alias("ranges"))
-    sources = distinct.where("varied").select(
-        "key", "digest", "at.id", "at.text_key", "at.start", (F.col("at.start") + F.col("at.strings") + length - 1).alias("end"))
-    wanted = sources.groupBy("id", "text_key").agg(F.collect_list(F.struct("key", "digest", "start", "end")).alias("wanted"))
-    texts = _join_texts(keyed, wanted, "inner")
-    taken = texts.select("wanted", arrow_udf(_extract, "array<binary>")("text", "wanted").alias("piece"))
-    parts = taken.select(F.explode(F.arrays_zip("wanted", "piece")).alias("p")).select(
-        "p.wanted.key", F.col("p.wanted.key").alias("origin"), "p.wanted.digest", F.lit(0).alias("offset"), "p.piece")
-    expanded = _spread(parts.checkpoint(), length, 4 * BLOCK_SYMBOLS).repartition("key").mapInArrow(
+    copied = found.groupBy("key", "digest").agg(F.count("*").alias("n"), F.first("strings").alias("strings")).where("n > 1").select(
+        "key", "digest", F.array(F.struct(F.lit(0).alias("first"), (F.col("strings") - 1).alias("last"))).alias("ranges"))
+    parts = found.where("varied and piece is not null").groupBy("key", "digest").agg(F.first("piece").alias("piece")).select(
+        "key", F.col("key").alias("origin"), "digest", F.lit(0).alias("offset"), "piece")
+    expanded = _spread(parts.checkpoint(), length, 4 * BLOCK_SYMBOLS).repartition("key").sortWithinPartitions("key").mapInArrow(
         _expand(length), f"key bigint, digest bigint, ranges {_RANGES}")
     ranges = copied.union(expanded.where(F.size("ranges") > 0)).groupBy("key", "digest").agg(
         F.flatten(F.collect_list("ranges")).alias("ranges"))
     covered = F.transform("ranges", lambda r: F.struct(
         (r["first"] + F.col("start")).alias("first"), (r["last"] + F.col("start") + length - 1).alias("last")))
-    return found.join(ranges, ["key", "digest"]).select("id", "text_key", covered.alias("ranges")).groupBy("id", "text_key").agg(
-        F.flatten(F.collect_list("ranges")).alias("ranges"))
-
-
-def _join_texts(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Join on id (nulls equal) and text key."""
-    right = right.withColumnsRenamed({"id": "_id", "text_key": "_text_key"})
-    same = left["id"].eqNullSafe(right["_id"]) & (left["text_key"] == right["_text_key"])
-    return left.join(right, same, how).drop("_id", "_text_key")
+    return found.drop("piece").join(ranges, ["key", "digest"]).select("id", "text_key", covered.alias("ranges")).groupBy(
+        "id", "text_key").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
 
 
 def remove_ranges(text: bytes | None, ranges: list[dict[str, int]] | None) -> tuple[int, int, int, bytes]:
@@ -305,11 +347,21 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], fields)
 
     fields = ["n_bytes", "n_removed", "n_spans", "kept"]
-    name, row_id, key = free_name(docs, "_ranges"), F.col(f"`{id_col}`").cast("bigint"), F.xxhash64(F.col(f"`{text_col}`"))
+    spark, name, touched = docs.sparkSession, free_name(docs, "_ranges"), free_name(docs, "_touched")
+    row_id, key = F.col(f"`{id_col}`").cast("bigint"), F.xxhash64(F.col(f"`{text_col}`"))
     ranges = repeated_strings(docs, id_col, text_col, length).withColumnsRenamed(
-        {"id": "_repeat_id", "text_key": "_repeat_key", "ranges": name})
+        {"id": "_repeat_id", "text_key": "_repeat_key", "ranges": name}).checkpoint()
+    bits = spark.sparkContext.broadcast(key_bits(ranges.select("_repeat_key")))
+
+    @arrow_udf("boolean")
+    def may_repeat(keys: pa.Array) -> pa.Array:
+        return pa.array(may_hold(bits.value, keys.to_numpy()))
+
+    # only texts that may have ranges are moved to meet them
+    judged = docs.withColumn(touched, may_repeat(key))
     same = row_id.eqNullSafe(F.col("_repeat_id")) & (key == F.col("_repeat_key"))
-    marked = docs.join(ranges, same, "left").drop("_repeat_id", "_repeat_key")
+    marked = judged.where(F.col(touched)).join(ranges, same, "left").drop("_repeat_id", "_repeat_key").union(
+        judged.where(~F.col(touched)).withColumn(name, F.lit(None).cast(_RANGES)))
     result = arrow_udf(cut, "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>")(
         F.col(f"`{text_col}`"), F.col(name))
-    return with_fields(marked, result, fields).drop(name)
+    return with_fields(marked.drop(touched), result, fields).drop(name)
