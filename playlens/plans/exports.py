@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.functions import columns as C
+from playlens.operators import content, kpis, profiling, temporal
+from playlens.operators.cleaning import clean_plays
 from playlens.sources import csv, play_export
 from playlens.sources.schemas import VIDEO_WATCHED
 from playlens.sources.workspace import run_dir
@@ -32,3 +36,58 @@ def load_csv_plays(spark: SparkSession, path: str) -> DataFrame:
 def csv_column_types(spark: SparkSession, path: str) -> DataFrame:
     """Position, name and inferred type of every column of a CSV export without a schema."""
     return csv.infer_types(csv.read_csv_text(spark, path))
+
+
+def write_cleaned(loaded: DataFrame, path: str) -> DataFrame:
+    """Write the cleaned form of ``loaded`` and return how many values each column missed before cleaning.
+
+    The counts are gathered while the table is written, so the plays are read
+    once. They are taken in the tasks that write: each of those counts once,
+    also when tasks are run again.
+    """
+    counts = Observation()
+    missing = [F.count_if(C.is_missing(c, kind)).alias(c) for c, kind in loaded.dtypes]
+    watched = loaded.hint("rebalance", "event_date").observe(counts, F.count(F.lit(1)).alias("_rows"), *missing)
+    clean_plays(watched).sortWithinPartitions("event_date").write.parquet(path)
+    found = counts.get
+    rows = [(c, found[c], found[c] / found["_rows"] * 100 if found["_rows"] else None) for c in loaded.columns]
+    return loaded.sparkSession.createDataFrame(rows, "column_name string, missing long, missing_pct double")
+
+
+def long_form(report: DataFrame, name: str, item: Column, *left_out: str) -> DataFrame:
+    """One row per metric: ``report``, ``item``, ``metric`` and its ``number_value`` or ``text_value``.
+
+    ``left_out`` are the columns that make up the item or only order the rows.
+    """
+    def entry(column: str, kind: str) -> Column:
+        text = {"string": F.col(column), "date": F.date_format(column, "yyyy-MM-dd")}.get(kind)
+        number = F.col(column).cast("double") if text is None else F.lit(None).cast("double")
+        return F.struct(F.lit(column).alias("metric"), number.alias("number_value"),
+                        (F.lit(None).cast("string") if text is None else text).alias("text_value"))
+
+    entries = F.array(*[entry(c, kind) for c, kind in report.dtypes if c not in left_out])
+    return report.select(F.lit(name).alias("report"), item.cast("string").alias("item"), F.inline(entries))
+
+
+def engagement_report(spark: SparkSession, path: str, country: str = "Colombia") -> DataFrame:
+    """The whole exploratory report of a CSV export: every headline figure, trend, matrix and ranking in long form.
+
+    Writes, in one new folder: ``column_types``, ``statistics`` and
+    ``missing_values`` of the loaded plays, the ``cleaned`` play table, from
+    which the reports are computed, and the ``length_watched_grid``.
+    """
+    out = run_dir(spark, "engagement_report")
+    loaded = load_csv_plays(spark, path)
+    profiling.schema_report(spark, loaded.schema).write.parquet(f"{out}/column_types")
+    profiling.describe_numeric(loaded).write.parquet(f"{out}/statistics")
+    write_cleaned(loaded, f"{out}/cleaned").write.parquet(f"{out}/missing_values")
+    plays = spark.read.schema(clean_plays(loaded).schema).parquet(f"{out}/cleaned")
+    content.duration_vs_completion(plays).write.parquet(f"{out}/length_watched_grid")
+    heatmap = temporal.weekday_hour_matrix(temporal.filter_contains(plays, "user_country", country))
+    return reduce(DataFrame.union, [
+        long_form(kpis.kpi_summary(plays), "kpi_summary", F.lit("all")),
+        long_form(temporal.daily_stats(plays), "daily_stats", F.date_format("event_date", "yyyy-MM-dd"), "event_date"),
+        long_form(heatmap, "weekday_hour_heatmap", F.col("day_of_week"), "day_of_week", "day_order"),
+        long_form(content.completion_summary(plays), "completion_summary", F.col("bucket"), "bucket", "bucket_order"),
+        long_form(content.top_videos_by_plays(plays), "top_videos_by_plays", F.col("rank"), "rank"),
+        long_form(content.top_videos_by_minutes(plays), "top_videos_by_minutes", F.col("rank"), "rank")])
