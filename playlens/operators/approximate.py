@@ -16,6 +16,8 @@ from playlens.operators.profiling import NUMERIC_PLAY_COLUMNS
 
 # Relative standard deviation of the distinct-count sketch (error bound well inside 5%).
 DISTINCT_RSD = 0.01
+# Size (base-2 logarithm) of stored user sketches: a relative error of about 0.8%.
+USER_SKETCH_SIZE = 14
 # Percentile accuracy: rank error at most 1/accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 
@@ -65,3 +67,36 @@ def heavy_hitter_videos(df: DataFrame, share: float = 0.01) -> DataFrame:
     return (per_video.withColumn("_n", total)
             .where(F.col("approx_plays") >= F.col("_n") * share)
             .select("video_name", "approx_plays"))
+
+
+def user_sketches(df: DataFrame) -> DataFrame:
+    """A theta sketch of the users of every date, hour and country, and nothing else about them.
+
+    Case and white space around the country don't matter. Sketches can be
+    united and intersected, so distinct users of any dates and hours follow
+    from them; a user's own rows don't.
+    """
+    country = F.lower(F.regexp_replace("user_country", r"^[\s\u00A0]+|[\s\u00A0]+$", ""))
+    return (df.where(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
+            .groupBy("event_date", "event_hour", country.alias("country"))
+            .agg(F.theta_sketch_agg("user_id", USER_SKETCH_SIZE).alias("users")))
+
+
+def returning_users(sketches: DataFrame, first: tuple, second: tuple, hours: Sequence[int] | None = None) -> DataFrame:
+    """Per country: estimated users in the first range of dates, the second, both and either.
+
+    Ranges include both ends. ``hours`` limits the hours of the day; without it
+    plays of unknown hour count too.
+    """
+    if hours is not None:
+        sketches = sketches.where(F.col("event_hour").isin(list(hours)))
+    inside = [F.col("event_date").between(F.lit(a), F.lit(b)) for a, b in (first, second)]
+    none = F.lit(0).cast("long")
+    united = sketches.where(inside[0] | inside[1]).groupBy("country").agg(
+        *[F.theta_union_agg(F.when(i, F.col("users")), USER_SKETCH_SIZE).alias(name) for i, name in zip(inside, ("first", "second"))],
+        F.theta_union_agg("users", USER_SKETCH_SIZE).alias("either"))
+    return united.select(
+        "country", F.coalesce(F.theta_sketch_estimate("first"), none).alias("first_users"),
+        F.coalesce(F.theta_sketch_estimate("second"), none).alias("second_users"),
+        F.coalesce(F.theta_sketch_estimate(F.theta_intersection("first", "second")), none).alias("both_users"),
+        F.theta_sketch_estimate("either").alias("either_users"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions import columns as C
 from playlens.operators.joins import scalar_row
+from playlens.operators.quantiles import tenths
 from playlens.sources.workspace import shared_dir
 
 PCT = "video_watched_percentage"
@@ -201,6 +202,90 @@ def drift_all_columns(df: DataFrame, split_date, columns: Sequence[str], alert:
     return psi.select("column_name", "psi", (F.col("psi") > alert).alias("drift_alert"))
 
 
+def learned_bin(column: str, edges: Sequence[float]) -> Column:
+    """The number of ``edges`` below a value; -1 for null."""
+    below = F.size(F.filter(F.array(*[F.lit(float(e)) for e in edges]).cast("array<double>"), lambda e: e < F.col(column)))
+    return F.when(F.col(column).isNotNull(), below).otherwise(F.lit(-1))
+
+
+def drift_profile(baseline: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column and bin: ``edges``, the least values that a tenth, two tenths, ... don't exceed, and baseline rows.
+
+    Bins fit each column's own scale. Every bin has a row, also an empty one; -1 holds the nulls.
+    """
+    edges = tenths(baseline, columns)
+    bins = F.array(*[F.struct(F.lit(c).alias("column_name"), learned_bin(c, edges[c]).alias("bin")) for c in columns])
+    counts = baseline.select(F.inline(bins)).groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("b"))
+    names = baseline.sparkSession.createDataFrame(
+        [(c, edges[c], b) for c in columns for b in range(-1, len(edges[c]) + 1)], "column_name string, edges array<double>, bin int")
+    return names.join(counts, ["column_name", "bin"], "left").na.fill(0, ["b"])
+
+
+def weekly_drift(current: DataFrame, profile: DataFrame, start, alert: float = 0.2) -> DataFrame:
+    """PSI of every column and block of seven days from ``start`` against a stored ``drift_profile``."""
+    # ten edges at most for each column
+    edges = {r.column_name: r.edges for r in profile.select("column_name", "edges").distinct().collect()}
+    week = F.date_add(F.lit(_date(start)), (F.floor(F.datediff("event_date", F.lit(_date(start))) / 7) * 7).cast("int"))
+    bins = F.array(*[F.struct(F.lit(c).alias("column_name"), learned_bin(c, edges[c]).alias("bin")) for c in edges])
+    dated = current.where(F.col("event_date") >= F.lit(_date(start)))
+    counts = dated.select(week.alias("week_start"), F.inline(bins)).groupBy("week_start", "column_name", "bin").agg(
+        F.count(F.lit(1)).alias("c"))
+    cells = counts.select("week_start", "column_name").distinct().join(profile.select("column_name", "bin", "b"), "column_name")
+    whole = cells.join(counts, ["week_start", "column_name", "bin"], "left").na.fill(0, ["c"])
+    psi = psi_from_counts(whole, ["week_start", "column_name"])
+    return psi.select("week_start", "column_name", F.col("current_rows").alias("rows"), "psi", (F.col("psi") > alert).alias("drift_alert"))
+
+
+def event_feed_anomalies(events: DataFrame, first_date, last_date, width: float = 5) -> DataFrame:
+    """Days on which an event's count is far from what is normal for its weekday.
+
+    Normal is the median over the period's days with the same weekday, and far
+    is more than ``width`` times the median distance from it, which counts as 1
+    at least. Medians stay where they are when a few days are wrong. Every day
+    of the period has a row for every event name seen in it.
+    """
+    first, last = _date(first_date), _date(last_date)
+    window = events.where((F.col("event_time") >= C.ntz_literal(first)) & (F.col("event_time") < C.ntz_literal(last + dt.timedelta(days=1))))
+    per_event = window.groupBy("event_id").agg(F.min(C.normalize_event_name("event_name")).alias("event_name"),
+                                               F.min(F.to_date("event_time")).alias("event_date"))
+    counts = per_event.groupBy("event_date", "event_name").agg(F.count(F.lit(1)).alias("events"))
+    # from here on there is one row for each day and name
+    cells = counts.select("event_name").distinct().select(
+        "event_name", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("event_date"))
+    daily = cells.join(counts, ["event_date", "event_name"], "left").select(
+        "event_date", "event_name", F.coalesce("events", F.lit(0)).alias("events"))
+    alike = Window.partitionBy("event_name", F.weekday("event_date"))
+    known = daily.withColumn("expected", F.median("events").over(alike)).withColumn(
+        "deviation", F.greatest(F.median(F.abs(F.col("events") - F.col("expected"))).over(alike), F.lit(1.0)))
+    reach = F.lit(float(width)) * F.col("deviation")
+    status = F.when(F.col("events") < F.col("expected") - reach, "gap").when(
+        F.col("events") > F.col("expected") + reach, "spike").otherwise("normal")
+    return known.select("event_date", "event_name", "events", "expected", "deviation", status.alias("status"))
+
+
+def time_to_churn(plays: DataFrame, idle_days: int = 7) -> DataFrame:
+    """Kaplan-Meier curve of the days from a member's first play to the last one before ``idle_days`` idle days.
+
+    Members without such a pause before the data end haven't churned yet: they
+    count as at risk up to their last play (``censored``) and not beyond.
+    """
+    days = plays.where(F.col("user_id").isNotNull() & F.col("event_date").isNotNull()).select("user_id", "event_date").distinct()
+    end = scalar_row(plays.where(F.col("user_id").isNotNull()).agg(F.max("event_date").alias("d")))["d"]
+    following = F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
+    idle = F.datediff(F.coalesce(following, F.date_add(F.lit(end).cast("date"), 1)), "event_date") > idle_days
+    lives = days.withColumn("left", F.when(idle, F.col("event_date"))).groupBy("user_id").agg(
+        F.min("event_date").alias("start"), F.min("left").alias("left"), F.max("event_date").alias("last"))
+    duration = F.datediff(F.coalesce("left", "last"), "start").alias("duration_days")
+    ends = lives.groupBy(duration).agg(F.count("left").alias("churned"), F.count_if(F.col("left").isNull()).alias("censored"))
+    # at most one row for each day of the data
+    longer, shorter = Window.orderBy(F.desc("duration_days")), Window.orderBy("duration_days")
+    risk = ends.withColumn("at_risk", F.sum(F.col("churned") + F.col("censored")).over(longer))
+    stay = 1 - F.col("churned") / F.col("at_risk")
+    # everybody left at a duration with share 0, and the curve stays there
+    curve = F.when(F.min(stay).over(shorter) == 0, F.lit(0.0)).otherwise(F.exp(F.sum(F.when(stay > 0, F.log(stay))).over(shorter)))
+    return risk.select("duration_days", "at_risk", "churned", "censored", curve.alias("survival"))
+
+
 def dedupe_events(events: DataFrame) -> DataFrame:
     """App events once per event_id (repeats are identical copies), names normalised, dated."""
     return (events.dropDuplicates(["event_id"])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlens.functions import columns as C
+from playlens.operators.quantiles import interpolated
 
 NUMERIC_PLAY_COLUMNS = ["event_hour", "video_watched_percentage", "video_length_min", "video_rating",
                         "user_class_per_week_goal"]
@@ -29,20 +30,15 @@ def schema_report(spark, schema: T.StructType) -> DataFrame:
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] = NUMERIC_PLAY_COLUMNS) -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max per column."""
-    aggs = []
+    stats = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
-                 F.min(x).alias(f"min{i}"), F.percentile(x, F.array(F.lit(.25), F.lit(.5), F.lit(.75))).alias(f"q{i}"),
-                 F.max(x).alias(f"max{i}")]
-    one = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
-                              F.col(f"mean{i}").alias("mean"), F.col(f"std{i}").alias("std"),
-                              F.col(f"min{i}").alias("min"),
-                              F.col(f"q{i}")[0].alias("p25"), F.col(f"q{i}")[1].alias("p50"),
-                              F.col(f"q{i}")[2].alias("p75"), F.col(f"max{i}").alias("max"))
-                     for i, c in enumerate(columns)])
-    return one.select(F.explode(rows).alias("r")).select("r.*")
+        stats += [F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"), F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
+    quartiles, one = interpolated(df, columns, [.25, .5, .75], stats)
+    rows = [(c, one[f"n{i}"], one[f"mean{i}"], one[f"std{i}"], one[f"min{i}"], *quartiles[c], one[f"max{i}"])
+            for i, c in enumerate(columns)]
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, count long, mean double, std double, min double, p25 double, p50 double, p75 double, max double")
 
 
 def _days_to_instant(days) -> F.Column:

@@ -73,3 +73,30 @@ def gender_age_segment_activity(df: DataFrame, user: str = "user_id") -> DataFra
     labels = C.label_of("band_order", [b[0] for b in AGE_BANDS])
     return counts.select("gender", labels.alias("age_band"), F.col("band_order").cast("int"), "users",
                          C.dominant_labels({lv: f"_{lv}" for lv in LEVELS}, LEVELS).alias("dominant_level"))
+
+
+def preference_profiles(df: DataFrame, user: str = "user_id") -> DataFrame:
+    """One row per user: activity, favourite style and intensity, completion, age band and gender.
+
+    Of equally frequent styles the first by name counts; equally frequent
+    intensities are all named. The gender is known if a user's plays agree on it.
+    """
+    known = df.where(F.col(user).isNotNull())
+    levels = ["Low", "Medium", "High"]
+    per_week = known.groupBy(user, C.week_start("event_date").alias("week")).agg(
+        F.count(F.lit(1)).alias("plays"), F.max("event_date").alias("last_date"), F.sum("video_watched_percentage").alias("watched"),
+        F.count("video_watched_percentage").alias("n_watched"), F.max("user_age").alias("age"),
+        F.min("user_gender_identity").alias("g_lo"), F.max("user_gender_identity").alias("g_hi"),
+        *[F.count_if(C.normalize_intensity("class_intensity") == lv).alias(f"_{lv}") for lv in levels])
+    dated = F.sum(F.when(F.col("week").isNotNull(), F.col("plays")))
+    per_user = per_week.groupBy(user).agg(
+        F.sum("plays").alias("plays"), F.max("last_date").alias("last_date"), F.try_divide(dated, F.count("week")).alias("plays_per_week"),
+        F.try_divide(F.sum("watched"), F.sum("n_watched")).alias("mean_watched"), F.max("age").alias("age"),
+        F.min("g_lo").alias("g_lo"), F.max("g_hi").alias("g_hi"), *[F.sum(f"_{lv}").alias(f"_{lv}") for lv in levels])
+    styles = known.where(F.col("class_rhythms").isNotNull()).groupBy(user, "class_rhythms").agg(F.count(F.lit(1)).alias("n"))
+    favourite = styles.groupBy(user).agg(F.min(F.struct((-F.col("n")).alias("below"), "class_rhythms"))["class_rhythms"].alias("favourite_rhythm"))
+    return per_user.join(favourite, user, "left").select(
+        user, "plays", "last_date", F.col("plays_per_week").cast("double").alias("plays_per_week"),
+        activity_level(F.floor("plays_per_week")).alias("activity_level"), "mean_watched", "favourite_rhythm",
+        C.dominant_labels({lv: f"_{lv}" for lv in levels}, levels).alias("favourite_intensity"), C.label_of(age_band_order("age"), [b[0] for b in AGE_BANDS]).alias("age_band"),
+        F.when(F.col("g_lo") == F.col("g_hi"), F.col("g_lo")).alias("gender"))

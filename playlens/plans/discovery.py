@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.operators import approximate, kpis, similarity
 from playlens.plans.plays import PLAYS_CTE, cleaned_plays, plays
 from playlens.sources.tables import read_table
+from playlens.sources.workspace import materialize, run_dir
 
 
 def approx_unique_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +78,29 @@ FROM fav JOIN cls USING (rhythm)
 WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.user_id = fav.user_id AND s.video_name = cls.video_name)
 QUALIFY rank <= 5
 """
+
+
+BEFORE_RECOMMENDER = dt.date(2024, 3, 4), dt.date(2024, 4, 17)
+SINCE_RECOMMENDER = dt.date(2024, 4, 18), dt.date(2024, 6, 1)
+
+
+def returning_members_by_country(spark: SparkSession, tables_dir: str, first: tuple = BEFORE_RECOMMENDER,
+                                 second: tuple = SINCE_RECOMMENDER) -> DataFrame:
+    """Members per country active before the recommender, since then, in both periods and in either.
+
+    Writes a small user sketch for every date, hour and country, and answers from those alone.
+    """
+    stored = materialize(approximate.user_sketches(plays(spark, tables_dir)), f"{run_dir(spark, 'user_sketches')}/sketches")
+    return approximate.returning_users(stored, first, second)
+
+
+# The exact numbers of users, which the sketches estimate.
+RETURNING_MEMBERS_BY_COUNTRY_SQL = PLAYS_CTE + r"""
+, active AS (SELECT DISTINCT lower(regexp_replace(user_country, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g')) AS country, user_id,
+                    event_date <= DATE '2024-04-17' AS early
+             FROM ingested WHERE user_id IS NOT NULL AND event_date BETWEEN DATE '2024-03-04' AND DATE '2024-06-01'),
+member AS (SELECT country, user_id, bool_or(early) AS early, bool_or(NOT early) AS late FROM active GROUP BY ALL)
+SELECT country, count(*) FILTER (WHERE early) AS first_users, count(*) FILTER (WHERE late) AS second_users,
+       count(*) FILTER (WHERE early AND late) AS both_users, count(*) AS either_users
+FROM member GROUP BY country
+"""

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.operators import members as M
+from playlens.operators import segments
 from playlens.plans.plays import PLAYS_CTE, plays
 from playlens.sources.tables import read_table
 from playlens.sources.workspace import run_dir
@@ -107,3 +108,30 @@ SELECT p.event_id, p.event_date, p.event_hour, p.user_id, p.video_name, p.video_
        CASE WHEN t.op = 'upsert' THEN t.goal END AS member_goal
 FROM p ASOF LEFT JOIN timeline t ON p.user_id = t.user_id AND p.at >= t.valid_from
 """
+
+
+def member_preference_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity level, favourite style and intensity, completion and segment of every member with plays."""
+    return segments.preference_profiles(plays(spark, tables_dir))
+
+
+MEMBER_PREFERENCE_PROFILE_SQL = PLAYS_CTE + """
+, known AS (SELECT *, CASE lower(trim(class_intensity)) WHEN 'low' THEN 'Low' WHEN 'medium' THEN 'Medium' WHEN 'high' THEN 'High' END AS level
+            FROM ingested WHERE user_id IS NOT NULL),
+style AS (SELECT user_id, class_rhythms AS favourite_rhythm FROM known WHERE class_rhythms IS NOT NULL GROUP BY 1, 2
+          QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, class_rhythms) = 1),
+intense AS (SELECT user_id, string_agg(level, '/' ORDER BY CASE level WHEN 'Low' THEN 1 WHEN 'Medium' THEN 2 ELSE 3 END) AS favourite_intensity
+            FROM (SELECT user_id, level FROM known WHERE level IS NOT NULL GROUP BY 1, 2
+                  QUALIFY rank() OVER (PARTITION BY user_id ORDER BY count(*) DESC) = 1) GROUP BY 1),
+one AS (SELECT user_id, count(*) AS plays, max(event_date) AS last_date,
+               CAST(count(event_date) AS DOUBLE) / nullif(count(DISTINCT date_trunc('week', event_date)), 0) AS plays_per_week,
+               avg(video_watched_percentage) AS mean_watched, max(user_age) AS age,
+               CASE WHEN count(DISTINCT user_gender_identity) = 1 THEN min(user_gender_identity) END AS gender
+        FROM known GROUP BY 1)
+SELECT user_id, plays, last_date, plays_per_week,
+       CASE WHEN floor(plays_per_week) >= 6 THEN 'High' WHEN floor(plays_per_week) >= 3 THEN 'Medium' WHEN plays_per_week >= 1 THEN 'Low' END
+         AS activity_level,
+       mean_watched, favourite_rhythm, favourite_intensity,
+       CASE WHEN age >= 50 THEN '50+' WHEN age >= 35 THEN '35-49' WHEN age >= 25 THEN '25-34' WHEN age >= 18 THEN '18-24' END AS age_band, gender
+FROM one LEFT JOIN style USING (user_id) LEFT JOIN intense USING (user_id)
+"""

@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlens.operators import content, monitoring, recommendations, segments
 from playlens.plans.plays import PLAYS_CTE, plays
 from playlens.sources.tables import read_table
-from playlens.sources.workspace import run_dir
+from playlens.sources.workspace import materialize, run_dir
 
 # Date the recommender went live: the default split between baseline and current periods.
 SPLIT_DATE = dt.date(2024, 4, 18)
@@ -384,3 +385,78 @@ SELECT model_version, count(*) AS clicked,
             AS DOUBLE) / count(*) AS conversion_rate
 FROM c GROUP BY model_version
 """
+
+
+# Numeric inputs of the recommender that are watched for drift.
+DRIFT_INPUTS = ["event_hour", "user_age", "user_class_per_week_goal", "video_length_min", "video_watched_percentage", "video_rating"]
+
+
+def weekly_input_drift(spark: SparkSession, tables_dir: str, split_date=SPLIT_DATE) -> DataFrame:
+    """Drift of the recommender's numeric inputs, week by week since it went live.
+
+    The baseline profile (bins that fit each column, and their shares) is learned once and written.
+    """
+    dated = plays(spark, tables_dir).where(F.col("event_date").isNotNull())
+    baseline = dated.where(F.col("event_date") < F.lit(split_date))
+    profile = materialize(monitoring.drift_profile(baseline, DRIFT_INPUTS), f"{run_dir(spark, 'weekly_input_drift')}/profile")
+    return monitoring.weekly_drift(dated, profile, split_date)
+
+
+WEEKLY_INPUT_DRIFT_SQL = PLAYS_CTE + """
+, v AS (""" + " UNION ALL ".join(
+    f"SELECT event_date, '{c}' AS column_name, CAST({c} AS DOUBLE) AS x FROM ingested WHERE event_date IS NOT NULL" for c in DRIFT_INPUTS) + f"""),
+base AS (SELECT column_name, x, row_number() OVER (PARTITION BY column_name ORDER BY x) AS r, count(*) OVER (PARTITION BY column_name) AS n
+         FROM v WHERE event_date < DATE '{SPLIT_DATE}' AND x IS NOT NULL),
+edge AS (SELECT DISTINCT column_name, min(x) AS e FROM base, range(1, 10) t(i) WHERE r * 10 >= i * n GROUP BY column_name, i),
+binned AS (SELECT v.*, CASE WHEN x IS NULL THEN -1 ELSE (SELECT count(*) FROM edge WHERE edge.column_name = v.column_name AND e < x) END AS bin
+           FROM v),
+b AS (SELECT column_name, bin, count(*) AS b FROM binned WHERE event_date < DATE '{SPLIT_DATE}' GROUP BY 1, 2),
+c AS (SELECT column_name, bin, CAST(DATE '{SPLIT_DATE}' + CAST(datediff('day', DATE '{SPLIT_DATE}', event_date) // 7 * 7 AS INTEGER) AS DATE) AS week_start,
+             count(*) AS c
+      FROM binned WHERE event_date >= DATE '{SPLIT_DATE}' GROUP BY ALL),
+week AS (SELECT column_name, week_start, sum(c) AS rows FROM c GROUP BY ALL),
+bins AS (SELECT DISTINCT column_name, bin FROM binned),
+share AS (SELECT week.*, greatest(coalesce(b, 0) / (SELECT sum(b) FROM b t WHERE t.column_name = week.column_name), 0.000001) AS p,
+                 greatest(coalesce(c, 0) / rows, 0.000001) AS q
+          FROM week JOIN bins USING (column_name) LEFT JOIN b USING (column_name, bin) LEFT JOIN c USING (column_name, bin, week_start))
+SELECT week_start, column_name, CAST(any_value(rows) AS BIGINT) AS rows, sum((q - p) * ln(q / p)) AS psi, sum((q - p) * ln(q / p)) > 0.2 AS drift_alert
+FROM share GROUP BY week_start, column_name
+"""
+
+
+def event_feed_anomalies(spark: SparkSession, tables_dir: str, first_date: str = "2024-03-04", last_date: str = "2024-06-01") -> DataFrame:
+    """Gaps and spikes in the analytics feed: days whose count is far from what is normal for the weekday."""
+    return monitoring.event_feed_anomalies(read_table(spark, tables_dir, "app_events"), first_date, last_date)
+
+
+EVENT_FEED_ANOMALIES_SQL = """
+WITH once AS (SELECT event_id, min(upper(trim(event_name))) AS event_name, min(CAST(event_time AS DATE)) AS event_date
+              FROM app_events GROUP BY event_id),
+inside AS (SELECT * FROM once WHERE event_date BETWEEN DATE '2024-03-04' AND DATE '2024-06-01'),
+cell AS (SELECT CAST(d AS DATE) AS event_date, event_name
+         FROM range(DATE '2024-03-04', DATE '2024-06-02', INTERVAL 1 DAY) t(d), (SELECT DISTINCT event_name FROM inside)),
+daily AS (SELECT event_date, event_name, count(event_id) AS events FROM cell LEFT JOIN inside USING (event_date, event_name) GROUP BY ALL),
+middle AS (SELECT event_name, dayofweek(event_date) AS w, median(events) AS expected FROM daily GROUP BY ALL),
+far AS (SELECT event_name, w, greatest(median(abs(events - expected)), 1.0) AS deviation
+        FROM daily JOIN middle USING (event_name) WHERE w = dayofweek(event_date) GROUP BY ALL)
+SELECT event_date, event_name, events, expected, deviation,
+       CASE WHEN events < expected - 5 * deviation THEN 'gap' WHEN events > expected + 5 * deviation THEN 'spike' ELSE 'normal' END AS status
+FROM daily JOIN middle USING (event_name) JOIN far USING (event_name, w) WHERE w = dayofweek(event_date)
+"""
+
+
+def time_to_churn_curve(spark: SparkSession, tables_dir: str, idle_days: int = 7) -> DataFrame:
+    """Share of members still active by days since their first play."""
+    return monitoring.time_to_churn(plays(spark, tables_dir), idle_days)
+
+
+TIME_TO_CHURN_CURVE_SQL = PLAYS_CTE + """
+, day AS (SELECT DISTINCT user_id, event_date FROM ingested WHERE user_id IS NOT NULL AND event_date IS NOT NULL),
+pause AS (SELECT *, coalesce(lead(event_date) OVER (PARTITION BY user_id ORDER BY event_date), (SELECT max(event_date) FROM day) + 1)
+                    - event_date > 7 AS idle FROM day),
+life AS (SELECT min(event_date) FILTER (WHERE idle) AS gone, min(event_date) AS start, max(event_date) AS last FROM pause GROUP BY user_id),
+ends AS (SELECT CAST(coalesce(gone, last) - start AS INTEGER) AS duration_days, count(gone) AS churned, count(*) - count(gone) AS censored
+         FROM life GROUP BY 1),
+risk AS (SELECT *, CAST(sum(churned + censored) OVER (ORDER BY duration_days DESC) AS BIGINT) AS at_risk FROM ends)
+SELECT duration_days, at_risk, churned, censored, product(1 - churned / at_risk) OVER (ORDER BY duration_days) AS survival FROM risk
+"""
