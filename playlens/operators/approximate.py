@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.operators.profiling import NUMERIC_PLAY_COLUMNS
@@ -18,6 +18,8 @@ from playlens.operators.profiling import NUMERIC_PLAY_COLUMNS
 DISTINCT_RSD = 0.01
 # Size (base-2 logarithm) of stored user sketches: a relative error of about 0.8%.
 USER_SKETCH_SIZE = 14
+# Titles that the frequent-items sketch counts at a time.
+TRACKED_ITEMS = 10_000
 # Percentile accuracy: rank error at most 1/accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 
@@ -54,19 +56,18 @@ def approx_quartiles_numeric(df: DataFrame, columns: Sequence[str] = NUMERIC_PLA
 
 
 def heavy_hitter_videos(df: DataFrame, share: float = 0.01) -> DataFrame:
-    """Videos with at least ``share`` of all named plays.
+    """Videos with at least ``share`` of all named plays, from a summary of fixed size.
 
-    Counting per video is a single aggregation whose map-side partial counts
-    absorb any hot title; the total comes from the (few) per-video rows, so
-    the plays are scanned once. The counts are exact, which satisfies any
-    error bound.
+    Every play passes a frequent-items sketch, which counts at most
+    ``TRACKED_ITEMS`` titles at a time and merges across tasks. Its counts are
+    never too low and at most 0.03% of all plays too high, so every video from
+    ``share`` on appears; with fewer titles than it tracks they are exact.
     """
-    per_video = (df.where(F.col("video_name").isNotNull())
-                 .groupBy("video_name").agg(F.count(F.lit(1)).alias("approx_plays")))
-    total = F.sum("approx_plays").over(Window.partitionBy())
-    return (per_video.withColumn("_n", total)
-            .where(F.col("approx_plays") >= F.col("_n") * share)
-            .select("video_name", "approx_plays"))
+    named = df.where(F.col("video_name").isNotNull())
+    most = F.expr(f"approx_top_k(video_name, {int(1.1 / share)}, {TRACKED_ITEMS})")
+    found = named.agg(F.count(F.lit(1)).alias("_n"), most.alias("_top")).select("_n", F.inline("_top"))
+    return found.where(F.col("count") >= F.col("_n") * share).select(
+        F.col("item").alias("video_name"), F.col("count").alias("approx_plays"))
 
 
 def user_sketches(df: DataFrame) -> DataFrame:

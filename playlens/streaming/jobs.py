@@ -102,7 +102,13 @@ def read_play_daily_stats(spark: SparkSession, stats: str) -> DataFrame:
 
 # ---------------------------------------------------------------- app events
 
-def app_event_loader(table: str):
+def app_event_loader(table: str, hours_log: UpdateLog | None = None):
+    """foreachBatch function: append events whose id is new to the event table.
+
+    With ``hours_log`` the users of every hour touched by the batch are
+    recomputed from the dates it touches and recorded in the log.
+    """
+
     def load(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.dropDuplicates(["event_id"])
                 .withColumn("event_name", C.normalize_event_name("event_name"))
@@ -110,6 +116,12 @@ def app_event_loader(table: str):
                 .select("event_id", "event_name", "event_date", "user_id", "event_time", "received_at",
                         "platform", "video_name", "properties")).persist()
         append_new_keys(rows, table, "event_id", partition_by="event_date")
+        if hours_log is not None:
+            of_users = rows.where(F.col("user_id").isNotNull())
+            dates = [r[0] for r in of_users.select("event_date").distinct().collect()]
+            touched = of_users.select(C.hour_start("event_time").alias("hour_start")).distinct()
+            stored = read_app_events(batch.sparkSession, table).where(F.col("event_date").isin(dates))
+            hours_log.write(hourly_users(stored).join(touched, "hour_start", "left_semi"), batch_id)
         rows.unpersist()
 
     return load
@@ -127,49 +139,63 @@ def read_app_events(spark: SparkSession, table: str) -> DataFrame:
                                                       "received_at", "platform", "video_name", "properties")
 
 
+# An event day can be counted in parts, by the day on which its events were seen.
+DAILY_COUNT_KEYS = ["seen_from", "event_date", "event_name"]
+
+
 def daily_event_counts(stream: DataFrame, counts: str, too_late: str, checkpoint: str,
                        available_now: bool = True) -> list[StreamingQuery]:
     """Distinct events per (day, name); events received over 48 hours late go to a side table.
 
-    State is bounded by an event-time watermark of 48 hours: duplicate ids
-    are remembered and day counts kept only while new on-time events can
-    still reach them.
+    State is bounded by a watermark of 48 hours: duplicate ids are remembered
+    and counts kept only while new on-time events can still reach them. Its
+    clock is the earlier of an event's own time and its arrival, so a device
+    whose clock is ahead doesn't make other events look late.
     """
-    ev = with_event_time(stream, "event_time")
+    ev = with_event_time(stream.withColumn("seen", F.least("event_time", "received_at")), "seen")
     late = F.col("received_at") > F.timestamp_add("HOUR", F.lit(48), F.col("event_time"))
-    side = ev.where(late).drop("event_time_ts")
+    side = ev.where(late).drop("seen", "seen_ts")
     q_side = (side.writeStream.format("parquet").option("path", too_late)
               .option("checkpointLocation", f"{checkpoint}/too_late"))
     q_side = q_side.trigger(availableNow=True) if available_now else q_side.trigger(processingTime="1 minute")
-    log = UpdateLog(counts, ["event_date", "event_name"])
+    log = UpdateLog(counts, DAILY_COUNT_KEYS)
     agg = (ev.where(~late)
-           .withWatermark("event_time_ts", LATE_LIMIT)
+           .withWatermark("seen_ts", LATE_LIMIT)
            .dropDuplicatesWithinWatermark(["event_id"])
            .withColumn("event_name", C.normalize_event_name("event_name"))
-           .groupBy(F.window("event_time_ts", "1 day").alias("w"), F.to_date("event_time").alias("event_date"),
+           .groupBy(F.window("seen_ts", "1 day").alias("w"), F.to_date("event_time").alias("event_date"),
                     "event_name")
            .agg(F.count(F.lit(1)).alias("events"))
-           .select("event_date", "event_name", "events"))
+           .select(F.col("w.start").alias("seen_from"), "event_date", "event_name", "events"))
     return [q_side.start(), _start(agg, f"{checkpoint}/counts", log.write, "update", available_now)]
 
 
 def read_daily_event_counts(spark: SparkSession, counts: str) -> DataFrame:
-    return UpdateLog(counts, ["event_date", "event_name"]).read(spark).select("event_date", "event_name", "events")
+    log = UpdateLog(counts, DAILY_COUNT_KEYS).read(spark)
+    return log.groupBy("event_date", "event_name").agg(F.sum("events").alias("events"))
+
+
+def hourly_users(events: DataFrame) -> DataFrame:
+    """Distinct users and events per device-time hour of stored events."""
+    known = events.where(F.col("user_id").isNotNull())
+    return known.groupBy(C.hour_start("event_time").alias("hour_start")).agg(
+        F.count_distinct("user_id").alias("active_users"), F.count(F.lit(1)).alias("events"))
 
 
-def hourly_active_users(stream: DataFrame, events: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the clean event table that the hourly figures are read from.
+def hourly_active_users(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Store the events and, with every batch, the new figures of the hours it touches.
 
-    No event is dropped for being late, and no event id stays in streaming state.
+    No event is dropped for being late, and no event id stays in streaming
+    state: a late event rereads its own date only.
     """
-    return app_event_ingest(stream, events, checkpoint, available_now)
+    log = UpdateLog(f"{out}/hours", ["hour_start"])
+    return _start(stream, checkpoint, app_event_loader(f"{out}/events", log), available_now=available_now)
 
 
-def read_hourly_active_users(spark: SparkSession, events: str) -> DataFrame:
-    """Distinct users and events per device-time hour of the stored events."""
-    known = read_app_events(spark, events).where(F.col("user_id").isNotNull())
-    return known.groupBy(C.hour_start("event_time").alias("hour_start")).agg(
-        F.count_distinct("user_id").alias("active_users"), F.count(F.lit(1)).alias("events"))
+def read_hourly_active_users(spark: SparkSession, out: str) -> DataFrame:
+    log = UpdateLog(f"{out}/hours", ["hour_start"]).read(spark)
+    schema = "hour_start timestamp_ntz, active_users bigint, events bigint"
+    return spark.createDataFrame([], schema) if log is None else log.select("hour_start", "active_users", "events")
 
 
 def error_rate_by_platform(stream: DataFrame, events: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -61,3 +61,16 @@ def test_shift_inside_one_old_decile_raises_the_alert(spark):
     assert not monitoring.data_drift_psi(df, split).first().drift_alert
     profile = monitoring.drift_profile(df.where("event_date < date'2024-04-01'"), ["video_watched_percentage"])
     assert monitoring.weekly_drift(df, profile, split).first().drift_alert
+
+
+def test_frequent_videos_keep_their_bounds_on_many_titles(spark):
+    # made-up plays: 60,000 titles once each, and a few in a share of all around the limit
+    heavy = {"a": 1200, "b": 1005, "c": 850, "d": 40_000}
+    rows = spark.range(60_000).selectExpr("CAST(id AS STRING) AS video_name")
+    for name, n in heavy.items():
+        rows = rows.union(spark.range(n).selectExpr(f"'{name}' AS video_name"))
+    total = 60_000 + sum(heavy.values())
+    found = {r.video_name: r.approx_plays for r in approximate.heavy_hitter_videos(rows.repartition(7), 0.01).collect()}
+    assert {v for v, n in heavy.items() if n >= 0.01 * total} <= found.keys()
+    assert found.keys() <= {v for v, n in heavy.items() if n >= 0.009 * total}
+    assert all(abs(n - heavy[v]) <= 0.001 * total for v, n in found.items())

@@ -70,6 +70,24 @@ def test_event_counts_do_not_depend_on_batches(spark, sf001):
     assert_same(jobs.read_daily_event_counts(spark, f"{out}/counts"), streams.STREAM_DAILY_EVENT_COUNTS_SQL, sf001)
 
 
+def test_a_wrong_device_clock_loses_no_event(spark):
+    # made-up feed: one event is dated ten days ahead, one arrives three days late
+    at = [("2024-04-01 10:00", "2024-04-01 10:00"), ("2024-04-11 11:00", "2024-04-01 11:00"), ("2024-04-01 12:00", "2024-04-01 12:00"),
+          ("2024-04-01 09:00", "2024-04-02 12:00"), ("2024-04-01 13:00", "2024-04-04 14:00"), ("2024-04-04 15:00", "2024-04-04 15:00")]
+    folder, out = tempfile.mkdtemp(prefix="clock-feed-"), tempfile.mkdtemp(prefix="clock-")
+    for i, (event, received) in enumerate(at):
+        row = spark.range(1).selectExpr(f"CAST({i} AS BIGINT) AS event_id", "'click' AS event_name", "1L AS user_id",
+                                        f"timestamp_ntz'{event}:00' AS event_time", f"timestamp_ntz'{received}:00' AS received_at",
+                                        "'ios' AS platform", "CAST(NULL AS STRING) AS video_name", "CAST(NULL AS STRING) AS properties")
+        row.union(row).coalesce(1).write.parquet(f"{folder}/part={i}")
+    stream = read_stream(spark, f"{folder}/*", APP_EVENTS, max_files_per_trigger=1)
+    for q in jobs.daily_event_counts(stream, f"{out}/counts", f"{out}/late", f"{out}/ck"):
+        q.awaitTermination()
+    found = jobs.read_daily_event_counts(spark, f"{out}/counts").orderBy("event_date").collect()
+    assert [(str(r.event_date), r.events) for r in found] == [("2024-04-01", 3), ("2024-04-04", 1), ("2024-04-11", 1)]
+    assert [r.event_id for r in spark.read.parquet(f"{out}/late").distinct().collect()] == [4]
+
+
 def test_sessions_from_a_stream_with_late_events_equal_batch(spark, sf001):
     feed = _arrival_files(spark, sf001, "app_events", 6)
     out = tempfile.mkdtemp(prefix="sessions-")
