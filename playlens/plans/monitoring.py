@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators import content, monitoring, recommendations, segments
+from playlens.operators import content, monitoring, recommendations, segments, uncertainty
 from playlens.plans.plays import PLAYS_CTE, plays
 from playlens.sources.tables import read_table
 from playlens.sources.workspace import materialize, run_dir
@@ -460,3 +460,8 @@ ends AS (SELECT CAST(coalesce(gone, last) - start AS INTEGER) AS duration_days,
 risk AS (SELECT *, CAST(sum(churned + censored) OVER (ORDER BY duration_days DESC) AS BIGINT) AS at_risk FROM ends)
 SELECT duration_days, at_risk, churned, censored, product(1 - churned / at_risk) OVER (ORDER BY duration_days) AS survival FROM risk
 """
+
+
+def recommender_impact_intervals(spark: SparkSession, tables_dir: str, split_date=SPLIT_DATE, seed: int = 0) -> DataFrame:
+    """Change of watching, churn and event volume since the recommender went live, each with a 95% interval."""
+    return uncertainty.impact_intervals(plays(spark, tables_dir), read_table(spark, tables_dir, "app_events"), split_date, seed)
