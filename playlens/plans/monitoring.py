@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators import content, monitoring, recommendations, segments, uncertainty
+from playlens.operators import click_model, content, monitoring, recommendations, segments, uncertainty
 from playlens.plans.plays import PLAYS_CTE, plays
 from playlens.sources.tables import read_table
 from playlens.sources.workspace import materialize, run_dir
@@ -465,3 +465,9 @@ SELECT duration_days, at_risk, churned, censored, product(1 - churned / at_risk)
 def recommender_impact_intervals(spark: SparkSession, tables_dir: str, split_date=SPLIT_DATE, seed: int = 0) -> DataFrame:
     """Change of watching, churn and event volume since the recommender went live, each with a 95% interval."""
     return uncertainty.impact_intervals(plays(spark, tables_dir), read_table(spark, tables_dir, "app_events"), split_date, seed)
+
+
+def click_position_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How visible each slate position is and how appealing each recommended class, told apart from the clicks."""
+    return click_model.click_factors(recommendations.clicked_flags(
+        read_table(spark, tables_dir, "rec_impressions"), read_table(spark, tables_dir, "rec_clicks")))
