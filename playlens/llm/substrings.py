@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from playlens.llm.frames import byte_slices, free_name, with_fields
-from playlens.sources.workspace import shared_dir
+from playlens.sources.workspace import materialize, run_dir, shared_dir
 
 LENGTH = 200
 GRAM = 32
@@ -302,13 +302,14 @@ def repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     wanted = spark.sparkContext.broadcast(key_bits(keys.select("key")))
     varied = spark.sparkContext.broadcast(key_bits(keys.where("varied").select("key")))
     keyed = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    found = keyed.mapInArrow(_wanted_pieces(length, wanted, varied), _PIECES).join(keys, "key").checkpoint()
+    out = run_dir(spark, "repeated_strings")
+    found = materialize(keyed.mapInArrow(_wanted_pieces(length, wanted, varied), _PIECES).join(keys, "key"), f"{out}/found")
     # all strings of a piece with a copy are repeated; the others are looked for among their key's pieces
     copied = found.groupBy("key", "digest").agg(F.count("*").alias("n"), F.first("strings").alias("strings")).where("n > 1").select(
         "key", "digest", F.array(F.struct(F.lit(0).alias("first"), (F.col("strings") - 1).alias("last"))).alias("ranges"))
     parts = found.where("varied and piece is not null").groupBy("key", "digest").agg(F.first("piece").alias("piece")).select(
         "key", F.col("key").alias("origin"), "digest", F.lit(0).alias("offset"), "piece")
-    expanded = _spread(parts.checkpoint(), length, 4 * BLOCK_SYMBOLS).repartition("key").sortWithinPartitions("key").mapInArrow(
+    expanded = _spread(materialize(parts, f"{out}/parts"), length, 4 * BLOCK_SYMBOLS).repartition("key").sortWithinPartitions("key").mapInArrow(
         _expand(length), f"key bigint, digest bigint, ranges {_RANGES}")
     ranges = copied.union(expanded.where(F.size("ranges") > 0)).groupBy("key", "digest").agg(
         F.flatten(F.collect_list("ranges")).alias("ranges"))
