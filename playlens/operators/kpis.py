@@ -70,22 +70,6 @@ def kpi_summary(df: DataFrame, thresholds: Sequence[float] = (0.9, 0.8, 0.5), q:
     return users.agg(*aggs)
 
 
-def unique_users(df: DataFrame, user: str = "user_id") -> DataFrame:
-    return df.agg(F.count_distinct(user).alias("unique_users"))
-
-
-def event_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("events"))
-
-
-def date_range(df: DataFrame, date: str = "event_date") -> DataFrame:
-    return df.agg(F.min(date).alias("first_date"), F.max(date).alias("last_date"))
-
-
-def mean_engagement(df: DataFrame) -> DataFrame:
-    return df.agg(F.avg(PCT).alias("mean_watched"), F.avg("video_rating").alias("mean_rating"))
-
-
 def filter_threshold(df: DataFrame, column: str, minimum: float) -> DataFrame:
     """Rows with ``column >= minimum``; nulls never pass."""
     return df.where(F.col(column) >= minimum)
@@ -100,13 +84,6 @@ def threshold_reach(df: DataFrame, thresholds: Sequence[float] = (0.9, 0.8, 0.5)
                           .alias(f"reach_{int(round(t * 100))}") for t in thresholds])
 
 
-def plays_per_user_stats(df: DataFrame, q: float = 0.9, user: str = "user_id") -> DataFrame:
-    """Mean and interpolated ``q`` percentile of plays per non-null user (one row)."""
-    per_user = df.where(F.col(user).isNotNull()).groupBy(user).agg(F.count(F.lit(1)).alias("plays"))
-    return per_user.agg(F.avg("plays").alias("mean_plays_per_user"),
-                        F.percentile("plays", F.lit(q)).alias("p90_plays_per_user"))
-
-
 def percent_of_total(part, total, digits: int = 1):
     """``part / total * 100`` rounded with ties to even; null when total is 0."""
     return round_half_even(F.try_divide(part, total) * 100, digits)

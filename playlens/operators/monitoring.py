@@ -62,13 +62,15 @@ def active_periods(df: DataFrame, period_days: int, user: str = "user_id"):
 def churn_flags(df: DataFrame, period_days: int = 7, user: str = "user_id"):
     """Per active (user, period) whose successor is complete: churned or not."""
     pairs, lo, last_complete = active_periods(df, period_days, user)
-    if pairs is None:
-        return None, lo
+    return None if pairs is None else _flags(pairs, lo, last_complete, period_days, user), lo
+
+
+def _flags(pairs: DataFrame, lo: dt.date, last_complete: int, period_days: int, user: str) -> DataFrame:
     nxt = F.lead("p").over(Window.partitionBy(user).orderBy("p"))
     flags = (pairs.withColumn("next_p", nxt)
              .where(F.col("p") + 1 <= F.lit(last_complete))
              .withColumn("churned", F.coalesce(F.col("next_p") != F.col("p") + 1, F.lit(True))))
-    return flags.withColumn("period_start", F.date_add(F.lit(lo), F.col("p") * period_days)), lo
+    return flags.withColumn("period_start", F.date_add(F.lit(lo), F.col("p") * period_days))
 
 
 def _churn_empty(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -87,7 +89,7 @@ def churn_rate(df: DataFrame, period_days: int = 7, user: str = "user_id") -> Da
     pairs, lo, last_complete = active_periods(df, period_days, user)
     if pairs is None:
         return _churn_empty(df)
-    flags, _ = churn_flags(df, period_days, user)
+    flags = _flags(pairs, lo, last_complete, period_days, user)
     counts = flags.groupBy("period_start").agg(F.count(F.lit(1)).alias("active_users"),
                                                F.count_if("churned").alias("churned_users"))
     periods = df.sparkSession.range(max(last_complete, 0)).select(

@@ -83,14 +83,6 @@ def null_report(df: DataFrame, top: int = 29) -> DataFrame:
                     (F.try_divide(F.col("missing"), F.col("_rows")) * 100).cast("double").alias("missing_pct")))
 
 
-def null_counts(df: DataFrame, top: int = 29) -> DataFrame:
-    return null_report(df, top).select("column_name", "missing")
-
-
-def null_percentages(df: DataFrame, top: int = 29) -> DataFrame:
-    return null_report(df, top).select("column_name", "missing_pct")
-
-
 def preview(df: DataFrame, order_by: str, n: int = 10) -> DataFrame:
     """The first n rows by a key (Spark has no stable row order without one)."""
     return df.orderBy(order_by).limit(n)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators import content, monitoring, quality, recommendations
+from playlens.operators import content, monitoring, quality, recommendations, segments
 from playlens.plans.monitoring import SPLIT_DATE
 from playlens.plans.plays import plays
 from playlens.sources.tables import read_table
@@ -35,8 +35,8 @@ def dashboard_cards(play_table: DataFrame, events: DataFrame, impressions: DataF
         _card(monitoring.engagement_vs_baseline(play_table, split_date), "business", "engagement",
               {"current_mean_watched": "current_mean_watched", "baseline_mean_watched": "baseline_mean_watched",
                "diff_points": "diff_points"}),
-        _card(monitoring.churn_rate(play_table).orderBy(F.col("period_start").desc()).limit(1), "business",
-              "churn", {"churn_rate": "churn_rate", "active_users": "active_users"}, "period_start"),
+        _card(monitoring.churn_vs_baseline(play_table, split_date), "business", "churn",
+              {"current_churn": "current_churn", "baseline_churn": "baseline_churn", "diff_points": "diff_points"}),
         _card(monitoring.event_volume_vs_baseline(events, split_date), "business", "event_volume",
               {"current_events": "current_events", "relative_change": "relative_change"}),
         _card(recommendations.recommendation_ctr(impressions, clicks), "model", "ctr",
@@ -46,9 +46,10 @@ def dashboard_cards(play_table: DataFrame, events: DataFrame, impressions: DataF
               "model", "catalog_coverage", {"min_daily_coverage": "min_cov", "mean_daily_coverage": "mean_cov"}),
         _card(monitoring.data_drift_psi(play_table, split_date), "data_quality", "drift",
               {"psi": "psi", "drift_alert": "drift_alert"}),
-        _card(monitoring.daily_event_consistency(events).groupBy("event_date").agg(F.sum("events").alias("n"))
-              .agg(F.min("n").alias("lo"), F.max("n").alias("hi")), "data_quality", "feed_last_7_days",
-              {"min_daily_events": "lo", "max_daily_events": "hi"}),
+        _card(monitoring.daily_event_consistency(events).groupBy("event_date").agg(F.sum("events").alias("events")),
+              "data_quality", "feed_last_7_days", {"events": "events"}, "event_date"),
+        _card(segments.age_segment_activity(play_table).withColumn("segment", F.concat_ws(": ", "age_band", "dominant_level")),
+              "business", "age_segments", {"users": "users"}, "segment"),
         _card(content.engagement_distribution(play_table), "business", "engagement_distribution",
               {"plays": "plays", "users": "users"}, "band"),
         _card(content.top_rhythms(play_table, 5), "business", "top_rhythms",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions import columns as C
 from playlens.operators import content, kpis, profiling, temporal
-from playlens.operators.cleaning import clean_plays
+from playlens.operators.cleaning import clean_plays, select_columns
 from playlens.sources import csv, play_export
 from playlens.sources.schemas import VIDEO_WATCHED
 from playlens.sources.workspace import run_dir
@@ -79,7 +79,7 @@ def engagement_report(spark: SparkSession, path: str, country: str = "Colombia")
     out = run_dir(spark, "engagement_report")
     loaded = load_csv_plays(spark, path)
     profiling.schema_report(spark, loaded.schema).write.parquet(f"{out}/column_types")
-    profiling.describe_numeric(loaded).write.parquet(f"{out}/statistics")
+    profiling.describe_numeric(select_columns(loaded, profiling.NUMERIC_PLAY_COLUMNS)).write.parquet(f"{out}/statistics")
     write_cleaned(loaded, f"{out}/cleaned").write.parquet(f"{out}/missing_values")
     plays = spark.read.schema(clean_plays(loaded).schema).parquet(f"{out}/cleaned")
     content.duration_vs_completion(plays).write.parquet(f"{out}/length_watched_grid")
