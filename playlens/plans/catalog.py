@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.operators import catalog, preferences, recommendations
+from playlens.operators import catalog, forecast, preferences, recommendations, uplift
 from playlens.plans.plays import PLAYS_CTE, plays
 from playlens.sources.tables import read_table
 
@@ -97,3 +97,64 @@ SELECT event_date, count(*) AS watched, count(*) FILTER (WHERE hit) AS recommend
        CAST(count(*) FILTER (WHERE hit) AS DOUBLE) / count(*) AS recall
 FROM judged GROUP BY event_date
 """
+
+
+def recommendation_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays of recommended classes after against before, relative to classes not recommended, per model version."""
+    return uplift.recommendation_uplift(plays_with_catalog_class(spark, tables_dir),
+                                        read_table(spark, tables_dir, "rec_impressions"))
+
+
+RECOMMENDATION_UPLIFT_SQL = _MATCHED_CTE + """
+, known AS (
+  SELECT * FROM matched WHERE event_date IS NOT NULL AND user_id IS NOT NULL AND class_id IS NOT NULL
+), played AS (
+  SELECT DISTINCT user_id, class_id, CAST(date_trunc('week', event_date) AS DATE) AS week FROM known
+), served AS (
+  SELECT DISTINCT model_version, user_id, class_id, CAST(date_trunc('week', served_at) AS DATE) AS week FROM rec_impressions
+), weeks AS (
+  SELECT DISTINCT model_version, week FROM served, (SELECT min(event_date) AS a, max(event_date) AS z FROM known)
+  WHERE week - 7 >= a AND week + 13 <= z
+), shown AS (
+  SELECT model_version, count(*) AS shown, count(b.week) AS shown_before, count(a.week) AS shown_after
+  FROM weeks JOIN served s USING (model_version, week)
+  LEFT JOIN played b ON b.user_id = s.user_id AND b.class_id = s.class_id AND b.week = week - 7
+  LEFT JOIN played a ON a.user_id = s.user_id AND a.class_id = s.class_id AND a.week = week + 7
+  GROUP BY model_version
+), sides AS (
+  SELECT user_id, class_id, week + 7 AS week, 1 AS before FROM played
+  UNION ALL SELECT user_id, class_id, week - 7, 0 FROM played
+), other AS (
+  SELECT model_version, count(*) FILTER (WHERE before = 1) AS other_before, count(*) FILTER (WHERE before = 0) AS other_after
+  FROM weeks JOIN (SELECT * FROM sides ANTI JOIN served USING (user_id, class_id, week)) USING (week) GROUP BY model_version
+)
+SELECT model_version, shown, shown_before, shown_after, coalesce(other_before, 0) AS other_before,
+       coalesce(other_after, 0) AS other_after,
+       (shown_after / nullif(shown_before, 0)) / nullif(other_after / nullif(other_before, 0), 0) AS lift
+FROM shown LEFT JOIN other USING (model_version)
+"""
+
+
+def play_demand_forecast(spark: SparkSession, tables_dir: str, split_date: dt.date = dt.date(2024, 5, 15)) -> DataFrame:
+    """Expected plays of every catalogue class on each of the 14 days from the split date, beside the actual ones."""
+    return forecast.play_demand_forecast(plays_with_catalog_class(spark, tables_dir), split_date)
+
+
+PLAY_DEMAND_FORECAST_SQL = _MATCHED_CTE + """
+, daily AS (
+  SELECT class_id, event_date, DATE '2024-05-15' - event_date AS days_ago, count(*) AS plays
+  FROM matched WHERE event_date IS NOT NULL AND class_id IS NOT NULL GROUP BY class_id, event_date
+), levels AS (
+  SELECT class_id, sum(plays * 0.5 ** ((days_ago - 1) / 14.0)) / list_sum([0.5 ** (d / 14.0) FOR d IN range(max(days_ago))]) AS level
+  FROM daily WHERE days_ago > 0 GROUP BY class_id
+), totals AS (
+  SELECT event_date, sum(plays) AS plays FROM daily WHERE days_ago BETWEEN 1 AND 56 GROUP BY event_date
+), factors AS (
+  SELECT isodow(event_date) AS weekday, avg(plays) / avg(avg(plays)) OVER () AS factor FROM totals GROUP BY 1
+), asked AS (
+  SELECT class_id, level, DATE '2024-05-15' + CAST(d AS INTEGER) AS forecast_date FROM levels, range(14) t(d)
+)
+SELECT class_id, forecast_date, level * coalesce(factor, 1) AS forecast_plays, coalesce(plays, 0) AS actual_plays
+FROM asked LEFT JOIN factors ON weekday = isodow(forecast_date)
+LEFT JOIN (SELECT class_id, event_date AS forecast_date, plays FROM daily) USING (class_id, forecast_date)
+"""

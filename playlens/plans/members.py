@@ -6,10 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlens.operators import erasure, segments
 from playlens.operators import members as M
-from playlens.operators import segments
 from playlens.plans.plays import PLAYS_CTE, plays
-from playlens.sources.tables import read_table
+from playlens.sources.tables import read_table, table_path
 from playlens.sources.workspace import run_dir
 
 # Default instant of the member snapshot.
@@ -135,3 +135,33 @@ SELECT user_id, plays, last_date, plays_per_week,
        CASE WHEN age >= 50 THEN '50+' WHEN age >= 35 THEN '35-49' WHEN age >= 25 THEN '25-34' WHEN age >= 18 THEN '18-24' END AS age_band, gender
 FROM one LEFT JOIN style USING (user_id) LEFT JOIN intense USING (user_id)
 """
+
+
+# Every stored table with rows of members.
+MEMBER_DATA = ["video_watched", "app_events", "rec_impressions", "rec_clicks", "members", "member_updates"]
+
+
+def member_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all tables without the members who deleted their account, and return the counts per table."""
+    tables = {name: spark.read.parquet(table_path(tables_dir, name)) for name in MEMBER_DATA}
+    return erasure.erase_members(tables, run_dir(spark, "member_erasure"))
+
+
+
+def _erased_rows_sql(name: str) -> str:
+    of_hidden_impression = " OR impression_id IN (FROM hidden)" if name == "rec_clicks" else ""
+    return f"SELECT '{name}' AS table_name, coalesce(user_id IN (FROM erased), false){of_hidden_impression} AS gone FROM {name}"
+
+
+MEMBER_ERASURE_SQL = f"""
+WITH erased AS (
+  SELECT DISTINCT user_id FROM member_updates WHERE op = 'delete' AND user_id NOT IN (SELECT user_id FROM ({_merge_sql(None)}))
+), hidden AS (
+  SELECT impression_id FROM rec_impressions WHERE user_id IN (FROM erased)
+), flags AS (
+  {" UNION ALL ".join(_erased_rows_sql(name) for name in MEMBER_DATA)}
+)
+SELECT table_name, count(*) AS rows_before, count(*) FILTER (WHERE gone) AS rows_erased,
+       count(*) FILTER (WHERE NOT gone) AS rows_left
+FROM flags GROUP BY table_name
+"""
