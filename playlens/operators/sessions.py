@@ -27,6 +27,17 @@ from playlens.functions import columns as C
 def sessionize(events: DataFrame, gap_minutes: int = 30, user: str = "user_id", time: str = "event_time"
                ) -> DataFrame:
     """Per user and session: start, end, distinct events, duration in seconds, distinct platforms."""
+    return session_figures(session_spans(events, gap_minutes, user, time))
+
+
+def session_figures(spans: DataFrame) -> DataFrame:
+    """Sessions with their duration and number of platforms in place of the platforms' names."""
+    return spans.withColumns({"duration_seconds": C.seconds_between("session_start", "session_end"),
+                              "platforms": F.size("platform_names").cast("bigint")}).drop("platform_names")
+
+
+def session_spans(events: DataFrame, gap_minutes: int = 30, user: str = "user_id", time: str = "event_time") -> DataFrame:
+    """Per user and session: start, end, distinct events and the names of its platforms."""
     gap = gap_minutes * 60 * 1_000_000
     ev = (events.where(F.col(user).isNotNull()).dropDuplicates(["event_id"])
           .withColumn("_hour", C.hour_start(time)))
@@ -52,9 +63,25 @@ def sessionize(events: DataFrame, gap_minutes: int = 30, user: str = "user_id",
     joined = joined.withColumn("_session_start", F.coalesce(running, F.col("_carried_in")))
     return (joined.groupBy(user, F.col("_session_start").alias("session_start"))
             .agg(F.max(time).alias("session_end"), F.count(F.lit(1)).alias("events"),
-                 F.count_distinct("platform").alias("platforms"))
-            .withColumn("duration_seconds", C.seconds_between("session_start", "session_end"))
-            .select(user, "session_start", "session_end", "events", "duration_seconds", "platforms"))
+                 F.collect_set("platform").alias("platform_names")))
+
+
+def merge_spans(spans: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Join the spans of a user that overlap or lie at most the gap apart; their events are distinct.
+
+    A user has at most a few dozen spans a day, however busy, so a window over
+    all spans of a user stays small.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    idle = C.micros_between(F.max("session_end").over(earlier), F.col("session_start"))
+    starts = F.coalesce(idle > gap_minutes * 60 * 1_000_000, F.lit(True))
+    return (spans.withColumn("_starts", starts.cast("int")).withColumn("_session", F.sum("_starts").over(in_order.rowsBetween(
+                Window.unboundedPreceding, 0)))
+            .groupBy("user_id", "_session").agg(
+                F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                F.sum("events").alias("events"), F.array_distinct(F.flatten(F.collect_set("platform_names"))).alias("platform_names"))
+            .drop("_session"))
 
 
 def session_stats_daily(sessions: DataFrame) -> DataFrame:

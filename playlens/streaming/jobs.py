@@ -12,14 +12,12 @@ after a failure changes nothing. Results do not depend on batch sizes.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlens.functions import columns as C
-from playlens.operators.sessions import sessionize
+from playlens.operators.sessions import merge_spans, session_figures, session_spans, sessionize
 from playlens.operators.temporal import PCT
 from playlens.sources import play_export
 from playlens.sources.schemas import APP_EVENTS
@@ -254,95 +252,79 @@ def read_ctr_by_hour(spark: SparkSession, out: str) -> DataFrame:
 SESSION_KEYS = ["user_id", "session_start"]
 
 
-def _latest_sessions(spark: SparkSession, log_path: str, min_end_date=None) -> DataFrame | None:
-    log = read_if_exists(spark, log_path)
-    if log is None:
-        return None
-    if min_end_date is not None:
-        log = log.where(F.col("end_date") >= F.lit(min_end_date))
-    latest = log.groupBy(*SESSION_KEYS).agg(F.max_by(F.struct(*[c for c in log.columns if c not in SESSION_KEYS]),
-                                                     F.col("_batch")).alias("s"))
-    return latest.select(*SESSION_KEYS, "s.*").where(~F.col("deleted"))
-
-
-def _hour_number(ts) -> Column:
-    """Whole hours since 1970."""
-    return F.floor(C.epoch_micros(ts) / 3_600_000_000)
+def _latest_sessions(log: DataFrame) -> DataFrame:
+    """The last recorded state of every session that still exists."""
+    state = F.struct("session_end", "events", "platform_names", "deleted")
+    latest = log.groupBy(*SESSION_KEYS).agg(F.max_by(state, "_batch").alias("s"))
+    return latest.select(*SESSION_KEYS, "s.*").where(~F.col("deleted")).drop("deleted")
 
 
-def session_maintainer(events_table: str, log_path: str, gap_minutes: int = 30):
+def session_maintainer(event_ids: str, log_path: str, gap_minutes: int = 30):
     """foreachBatch function keeping the session table current as events arrive.
 
-    New events are stored once (by event id). For each user touched by the
-    batch, the sessions within ``gap_minutes`` of a new event are affected: a
-    late event can extend a session, reopen a closed one or merge two. The
-    affected time range of each user is re-sessionised from the stored
-    events; recomputed sessions are written as upserts and sessions that no
-    longer exist as tombstones, tagged with the batch id, so a replayed batch
-    writes the same rows again and changes nothing.
+    The new events of a batch form sessions of their own, which then join the
+    stored sessions within ``gap_minutes`` of them: a late event can extend a
+    session, reopen a closed one or merge two. Earlier events are not read
+    again. Joined sessions are recorded as upserts and those that no longer
+    exist as tombstones, under every date they touch, so a batch reads only the
+    dates its own events touch.
+
+    A replayed batch finds what the first attempt found (ids and sessions of
+    earlier batches only) and so records the same rows again.
     """
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
 
+    def dates(start: Column | str, end: Column | str) -> Column:
+        return F.explode(F.sequence(F.to_date(start), F.to_date(end))).alias("date")
+
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = (batch.where(F.col("user_id").isNotNull()).dropDuplicates(["event_id"])
-                 .select("event_id", "user_id", "event_time", "platform",
-                         F.to_date("event_time").alias("event_date"))).persist()
-        bounds = fresh.agg(F.min("event_time").alias("lo")).first()
-        if bounds["lo"] is None:
-            fresh.unpersist()
-            return
-        append_new_keys(fresh, events_table, "event_id", partition_by="event_date")
-        lowest_end = (bounds["lo"] - dt.timedelta(minutes=gap_minutes)).date()
-        current = _latest_sessions(spark, log_path, lowest_end)
-        per_user = fresh.groupBy("user_id").agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))
-        if current is not None:
-            # Sessions meet new events hour by hour, so a busy account never pairs all of its own.
-            f = fresh.select("user_id", F.col("event_time").alias("t"), _hour_number("event_time").alias("hour"))
-            near = current.withColumn("hour", F.explode(F.sequence(
-                _hour_number(F.col("session_start") - gap), _hour_number(F.col("session_end") + gap))))
-            hit = (near.join(f, ["user_id", "hour"])
-                   .where((F.col("t") >= F.col("session_start") - gap) & (F.col("t") <= F.col("session_end") + gap))
-                   .groupBy("user_id").agg(F.min("session_start").alias("s_lo"), F.max("session_end").alias("s_hi")))
-            per_user = (per_user.join(hit, "user_id", "left")
-                        .select("user_id", F.least("lo", F.coalesce("s_lo", "lo")).alias("lo"),
-                                F.greatest("hi", F.coalesce("s_hi", "hi")).alias("hi")))
-        per_user = per_user.persist()
-        span = per_user.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-        stored = (spark.read.parquet(events_table)
-                  .where(F.col("event_date").between(F.lit(span["lo"].date()), F.lit(span["hi"].date()))))
-        in_range = (stored.join(per_user, "user_id")
-                    .where((F.col("event_time") >= F.col("lo")) & (F.col("event_time") <= F.col("hi")))
-                    .select("event_id", "user_id", "event_time", "platform"))
-        redone = sessionize(in_range, gap_minutes).persist()
-        upserts = redone.withColumn("deleted", F.lit(False))
-        cols = ["user_id", "session_start", "session_end", "events", "duration_seconds", "platforms", "deleted"]
-        rows = upserts.select(*cols)
-        if current is not None:
-            old = (current.join(per_user, "user_id")
-                   .where((F.col("session_start") <= F.col("hi")) & (F.col("session_end") >= F.col("lo")))
-                   .select(*SESSION_KEYS, "session_end", "events", "duration_seconds", "platforms"))
-            gone = (old.join(redone.select(*SESSION_KEYS), SESSION_KEYS, "left_anti")
-                    .withColumn("deleted", F.lit(True)).select(*cols))
-            rows = rows.unionByName(gone)
-        (rows.withColumn("end_date", F.to_date("session_end")).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-         .hint("rebalance", "end_date").write.mode("append").partitionBy("end_date").parquet(log_path))
-        redone.unpersist()
-        per_user.unpersist()
-        fresh.unpersist()
+        events = (batch.where(F.col("user_id").isNotNull()).dropDuplicates(["event_id"])
+                  .select("event_id", "user_id", "event_time", "platform", F.to_date("event_time").alias("event_date")))
+        stored_ids = read_if_exists(spark, event_ids)
+        if stored_ids is not None:
+            days = [r[0] for r in events.select("event_date").distinct().collect()]
+            known = stored_ids.where(F.col("event_date").isin(days) & (F.col("_batch") < batch_id))
+            events = events.join(known.select("event_id"), "event_id", "left_anti")
+        events = events.persist()
+        new = session_spans(events, gap_minutes).persist()
+        around = new.select("user_id", (F.col("session_start") - gap).alias("lo"), (F.col("session_end") + gap).alias("hi"))
+        around = around.select("*", dates("lo", "hi"))
+        days = [r[0] for r in around.select("date").distinct().collect()]
+        log = read_if_exists(spark, log_path)
+        rows = new.withColumn("deleted", F.lit(False))
+        if log is not None:
+            stored = _latest_sessions(log.where(F.col("date").isin(days) & (F.col("_batch") < batch_id)))
+            near = (stored.select(*SESSION_KEYS, "session_end", dates("session_start", "session_end"))
+                    .join(around, ["user_id", "date"])
+                    .where((F.col("session_end") >= F.col("lo")) & (F.col("session_start") <= F.col("hi"))))
+            touched = stored.join(near, SESSION_KEYS, "left_semi").persist()
+            merged = merge_spans(new.unionByName(touched), gap_minutes).persist()
+            gone = touched.join(merged, SESSION_KEYS, "left_anti")
+            rows = merged.withColumn("deleted", F.lit(False)).unionByName(gone.withColumn("deleted", F.lit(True)))
+        number = F.lit(batch_id).cast("bigint").alias("_batch")
+        (rows.select("*", number, dates("session_start", "session_end"))
+         .hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(log_path))
+        append_new_keys(events.select("event_id", "event_date", number), event_ids, "event_id", partition_by="event_date")
+        if log is not None:
+            merged.unpersist()
+            touched.unpersist()
+        new.unpersist()
+        events.unpersist()
 
     return run
 
 
-def sessionize_stream(stream: DataFrame, events_table: str, sessions: str, checkpoint: str,
+def sessionize_stream(stream: DataFrame, event_ids: str, sessions: str, checkpoint: str,
                       available_now: bool = True, gap_minutes: int = 30) -> StreamingQuery:
     """Maintain the session table from the analytics stream (late events merge sessions)."""
-    return _start(stream, checkpoint, session_maintainer(events_table, sessions, gap_minutes),
+    return _start(stream, checkpoint, session_maintainer(event_ids, sessions, gap_minutes),
                   available_now=available_now)
 
 
 def read_sessions(spark: SparkSession, sessions: str) -> DataFrame:
-    latest = _latest_sessions(spark, sessions)
-    if latest is None:
+    log = read_if_exists(spark, sessions)
+    if log is None:
         return sessionize(spark.createDataFrame([], APP_EVENTS))
-    return latest.select("user_id", "session_start", "session_end", "events", "duration_seconds", "platforms")
+    found = session_figures(_latest_sessions(log.where(F.col("date") == F.to_date("session_start"))))
+    return found.select("user_id", "session_start", "session_end", "events", "duration_seconds", "platforms")

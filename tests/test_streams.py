@@ -97,6 +97,26 @@ def test_sessions_from_a_stream_with_late_events_equal_batch(spark, sf001):
     assert_same(jobs.read_sessions(spark, f"{out}/sessions"), streams.STREAM_SESSIONIZE_APP_EVENTS_SQL, sf001)
 
 
+def test_late_events_reopen_and_merge_sessions(spark):
+    # Made-up feed in minutes after midnight of 1 April: (event, user, minute, platform) per batch.
+    batches = [[(1, 1, 0, "web"), (2, 1, 50, "ios"), (3, 1, 1430, "web"), (4, 2, 0, "tv")],
+               [(5, 1, 25, "tv"), (6, 1, 1455, "web"), (1, 1, 0, "web"), (7, 2, 31, "tv")],  # joins two; past midnight; sent again
+               [(8, 1, 5000, "web"), (9, 1, 80, "web"), (10, 1, -30, "web")],  # one late event and one of days later
+               []]
+    out = tempfile.mkdtemp(prefix="late-sessions-")
+    run = jobs.session_maintainer(f"{out}/ids", f"{out}/sessions")
+    schema = "event_id long, user_id long, minute int, platform string"
+    for number, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, schema).withColumn(
+            "event_time", F.timestamp_add("MINUTE", F.col("minute"), F.lit("2024-04-01").cast("timestamp_ntz")))
+        run(batch, number)
+        run(batch, number)  # a replay changes nothing
+    start = F.timestamp_diff("MINUTE", F.lit("2024-04-01").cast("timestamp_ntz"), F.col("session_start")).alias("start")
+    got = jobs.read_sessions(spark, f"{out}/sessions").select("user_id", start, "events", "duration_seconds", "platforms").collect()
+    assert sorted(tuple(r) for r in got) == [(1, -30, 5, 6600.0, 3), (1, 1430, 2, 1500.0, 1), (1, 5000, 1, 0.0, 1),
+                                             (2, 0, 1, 0.0, 1), (2, 31, 1, 0.0, 1)]
+
+
 def _arrival_files_by(spark, tables_dir: str, name: str, column: str, parts: int) -> str:
     """Copy a table into ``parts`` files ordered by ``column``, as a feed would deliver it."""
     folder = tempfile.mkdtemp(prefix=f"{name}-feed-")
