@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions import columns as C
-from playlens.functions.countries import canonical_country
+from playlens.functions.countries import with_canonical_country
 from playlens.operators.joins import broadcast_if_small
 
 PCT = "video_watched_percentage"
@@ -107,12 +107,12 @@ def country_normalization(plays: DataFrame, members: DataFrame, updates: DataFra
     parts = [counts(plays, "user_country", "plays"), counts(members, "country", "members"),
              counts(updates, "country", "updates")]
     merged = parts[0].join(parts[1], "country_text", "full").join(parts[2], "country_text", "full")
-    return merged.select("country_text", canonical_country("country_text").alias("canonical_country"),
-                         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("plays", "members", "updates")])
+    return with_canonical_country(merged, "country_text", "canonical_country").select(
+        "country_text", "canonical_country", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("plays", "members", "updates")])
 
 
 def plays_by_country(plays: DataFrame) -> DataFrame:
     """Plays, distinct users and mean watched fraction per canonical country (null: unknown)."""
-    return (plays.groupBy(canonical_country("user_country").alias("country"))
+    return (with_canonical_country(plays.select("user_country", "user_id", PCT), "user_country", "country").groupBy("country")
             .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("users"),
                  F.avg(PCT).alias("mean_watched")))

@@ -104,6 +104,7 @@ def plays_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.plays_by_country(plays(spark, tables_dir))
 
 
+# The same for exports from the ten countries named here.
 PLAYS_BY_COUNTRY_SQL = PLAYS_CTE + """
 , k AS (
   SELECT *, lower(translate(trim(regexp_replace(split_part(regexp_replace(user_country, '^[\\s\\xa0]+|[\\s\\xa0]+$', '', 'g'),
@@ -111,12 +112,11 @@ PLAYS_BY_COUNTRY_SQL = PLAYS_CTE + """
           'áàâäãéèêëíìîïóòôöõúùûüñçÁÀÂÄÃÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇ', 'aaaaaeeeeiiiiooooouuuuncAAAAAEEEEIIIIOOOOOUUUUNC')) AS key
   FROM ingested
 )
-SELECT CASE WHEN user_country IS NULL OR key IN ('unknown', 'desconocido', 'n/a', 'na', 'none', 'null', '') THEN NULL
-            WHEN key IN ('us', 'usa', 'u.s.', 'u.s.a.', 'united states', 'united states of america', 'eeuu',
-                         'estados unidos') THEN 'United States'
+SELECT CASE WHEN key IN ('us', 'usa', 'united states') THEN 'United States'
             WHEN key IN ('espana', 'spain') THEN 'Spain'
             WHEN key IN ('brasil', 'brazil') THEN 'Brazil'
-            ELSE upper(substr(key, 1, 1)) || substr(key, 2) END AS country,
+            WHEN key IN ('argentina', 'canada', 'chile', 'colombia', 'ecuador', 'mexico', 'peru')
+            THEN upper(substr(key, 1, 1)) || substr(key, 2) END AS country,
        count(*) AS plays, count(DISTINCT user_id) AS users, avg(video_watched_percentage) AS mean_watched
 FROM k GROUP BY 1
 """

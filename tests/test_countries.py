@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from playlens.functions.countries import canonical_country
+from playlens.functions.countries import with_canonical_country
 
 
 def test_spellings_map_to_one_country(spark):
@@ -10,9 +10,10 @@ def test_spellings_map_to_one_country(spark):
     rows = [("Colombia",), (" Colombia ",), ("Colombia ",), ("COLOMBIA",), ("Bogota, COLOMBIA",),
             ("Medellín, Colombia",), ("USA",), ("US",), ("united states",), ("España",), ("SPAIN",),
             ("Perú",), ("Ciudad de México, Mexico",), ("Brasil",), ("NA",), ("",), ("Unknown",), (None,),
-            ("Narnia",)]
+            ("Narnia",), ("Medellin",), ("Uk",), ("U.S.A.",), ("Alemania",), ("Deutschland",), ("Los Angeles, CA",), ("Lima, PER ,",),
+            ("Trinidad and Tobago",), (",",), ("São Tomé & Príncipe",), ("Niger",), ("Nigeria",)]
     df = spark.createDataFrame(rows, "c string")
-    got = dict(df.select("c", canonical_country("c").alias("k")).collect())
+    got = dict(with_canonical_country(df, "c", "k").select("c", "k").collect())
     for text in ["Colombia", " Colombia ", "Colombia ", "COLOMBIA", "Bogota, COLOMBIA", "Medellín, Colombia"]:
         assert got[text] == "Colombia"
     for text in ["USA", "US", "united states"]:
@@ -22,7 +23,12 @@ def test_spellings_map_to_one_country(spark):
     assert got["Ciudad de México, Mexico"] == "Mexico"
     assert got["Brasil"] == "Brazil"
     assert got["NA"] is None and got[""] is None and got["Unknown"] is None and got[None] is None
-    assert got["Narnia"] == "Narnia"
+    assert got["Uk"] == "United Kingdom" and got["U.S.A."] == "United States" and got["Lima, PER ,"] == "Peru"
+    assert got["Alemania"] == got["Deutschland"] == "Germany"
+    assert got["Niger"] == "Niger" and got["Nigeria"] == "Nigeria"
+    assert got["Trinidad and Tobago"] == "Trinidad & Tobago" and got["São Tomé & Príncipe"] == "São Tomé & Príncipe"
+    for text in ["Narnia", "Medellin", "Los Angeles, CA", ","]:  # no country
+        assert got[text] is None
 
 
 def test_contains_filter_ignores_case_of_word_and_data(spark):
