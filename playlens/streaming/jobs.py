@@ -12,6 +12,8 @@ after a failure changes nothing. Results do not depend on batch sizes.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -208,43 +210,60 @@ def read_error_rate_by_platform(spark: SparkSession, events: str) -> DataFrame:
             .withColumn("error_rate", F.col("errors") / F.col("events")))
 
 
-def ctr_by_hour(impressions: DataFrame, clicks: DataFrame, out: str, checkpoint: str,
-                available_now: bool = True) -> list[StreamingQuery]:
-    """Impressions per serving hour, and those clicked within 30 minutes of serving.
+def click_rate_loader(out: str):
+    """foreachBatch function: store impressions and clicks, then redo the hours that the batch touches.
 
-    Clicks meet impressions in a stream-stream join whose state is bounded
-    by the 30-minute click window plus the watermark delay.
+    A click can only change the hour in which it happens and the one half an
+    hour before, so the join reads the impressions of those hours and the
+    clicks up to ``CLICK_WINDOW_MINUTES`` after them. Rows may arrive in any
+    order and however late; none is dropped.
     """
-    imps = with_event_time(impressions, "served_at")
-    hour = C.hour_start("served_at")
-    per_hour = (imps.withWatermark("served_at_ts", "1 hour")
-                .dropDuplicatesWithinWatermark(["impression_id"])
-                .groupBy(hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("impressions")))
-    q_imps = _start(per_hour, f"{checkpoint}/impressions", UpdateLog(f"{out}/impressions", ["hour_start"]).write,
-                    "update", available_now)
-    i = imps.select("impression_id", "served_at", "served_at_ts").withWatermark("served_at_ts", "1 hour")
-    c = (with_event_time(clicks, "clicked_at")
-         .select(F.col("impression_id").alias("c_impression_id"), "clicked_at_ts")
-         .withWatermark("clicked_at_ts", "1 hour"))
-    cond = ((i.impression_id == c.c_impression_id) & (c.clicked_at_ts >= i.served_at_ts)
-            & (c.clicked_at_ts <= i.served_at_ts + F.expr(f"INTERVAL {CLICK_WINDOW_MINUTES} MINUTES")))
-    matched = i.join(c, cond, "inner").select("impression_id", hour.alias("hour_start"))
-    q = (matched.writeStream.format("parquet").option("path", f"{out}/clicked")
-         .option("checkpointLocation", f"{checkpoint}/clicked"))
-    q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
-    return [q_imps, q.start()]
+    window = F.expr(f"INTERVAL {CLICK_WINDOW_MINUTES} MINUTES")
+    log = UpdateLog(f"{out}/hours", ["hour_start"])
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        shown = batch.where(F.col("served_at").isNotNull()).dropDuplicates(["impression_id"])
+        clicks = batch.where(F.col("clicked_at").isNotNull()).dropDuplicates(["click_id"])
+        append_new_keys(shown.select("impression_id", "served_at", F.to_date("served_at").alias("served_date")),
+                        f"{out}/impressions", "impression_id", partition_by="served_date")
+        append_new_keys(clicks.select("click_id", "impression_id", "clicked_at", F.to_date("clicked_at").alias("clicked_date")),
+                        f"{out}/clicks", "click_id", partition_by="clicked_date")
+
+        times = F.array_compact(F.array("served_at", "clicked_at", F.col("clicked_at") - window))
+        touched = batch.select(F.explode(times).alias("at")).select(C.hour_start("at").alias("hour_start")).distinct().persist()
+        dates = [r[0] for r in touched.select(F.to_date("hour_start")).distinct().collect()]
+        click_dates = {date + dt.timedelta(days=d) for date in dates for d in (0, 1)}
+        stored = (read_or_empty(spark, f"{out}/impressions", "impression_id bigint, served_at timestamp_ntz, served_date date")
+                  .where(F.col("served_date").isin(dates)).withColumn("hour_start", C.hour_start("served_at"))
+                  .join(touched, "hour_start", "left_semi"))
+        answers = (read_or_empty(spark, f"{out}/clicks", "click_id bigint, impression_id bigint, clicked_at timestamp_ntz, clicked_date date")
+                   .where(F.col("clicked_date").isin(list(click_dates))).select("impression_id", "clicked_at"))
+        clicked = (stored.join(answers, "impression_id")
+                   .where(F.col("clicked_at").between(F.col("served_at"), F.col("served_at") + window))
+                   .select("impression_id", F.lit(1).alias("clicked")).distinct())
+        log.write(stored.join(clicked, "impression_id", "left").groupBy("hour_start").agg(
+            F.count(F.lit(1)).alias("impressions"), F.count("clicked").alias("clicked")), batch_id)
+        touched.unpersist()
+        batch.unpersist()
+
+    return load
+
+
+def ctr_by_hour(impressions: DataFrame, clicks: DataFrame, out: str, checkpoint: str,
+                available_now: bool = True) -> StreamingQuery:
+    """Impressions per serving hour, and those clicked within 30 minutes of serving, from both streams."""
+    both = impressions.select("impression_id", "served_at").unionByName(
+        clicks.select("impression_id", "click_id", "clicked_at"), allowMissingColumns=True)
+    return _start(both, checkpoint, click_rate_loader(out), available_now=available_now)
 
 
 def read_ctr_by_hour(spark: SparkSession, out: str) -> DataFrame:
-    imps = UpdateLog(f"{out}/impressions", ["hour_start"]).read(spark)
-    clicked = read_if_exists(spark, f"{out}/clicked")
-    if clicked is None:
-        per = imps.withColumn("clicked", F.lit(0).cast("bigint"))
-    else:
-        counts = clicked.groupBy("hour_start").agg(F.count_distinct("impression_id").alias("clicked"))
-        per = imps.join(counts, "hour_start", "left").withColumn("clicked", F.coalesce("clicked", F.lit(0)))
-    return per.select("hour_start", "impressions", F.col("clicked").cast("bigint"),
-                      (F.col("clicked") / F.col("impressions")).alias("ctr"))
+    log = UpdateLog(f"{out}/hours", ["hour_start"]).read(spark)
+    if log is None:
+        log = spark.createDataFrame([], "hour_start timestamp_ntz, impressions bigint, clicked bigint")
+    return log.select("hour_start", "impressions", "clicked", (F.col("clicked") / F.col("impressions")).alias("ctr"))
 
 
 # ---------------------------------------------------------------- sessions

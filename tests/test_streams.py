@@ -150,6 +150,24 @@ def test_ctr_join_across_batches(spark, sf001):
     from playlens.sources.schemas import REC_CLICKS, REC_IMPRESSIONS
     i = read_stream(spark, f"{imps}/*", REC_IMPRESSIONS, max_files_per_trigger=1)
     c = read_stream(spark, f"{clicks}/*", REC_CLICKS, max_files_per_trigger=1)
-    for q in jobs.ctr_by_hour(i, c, f"{out}/ctr", f"{out}/ck"):
-        q.awaitTermination()
+    jobs.ctr_by_hour(i, c, f"{out}/ctr", f"{out}/ck").awaitTermination()
     assert_same(jobs.read_ctr_by_hour(spark, f"{out}/ctr"), streams.STREAM_CTR_BY_HOUR_SQL, sf001)
+
+
+def test_late_impressions_and_clicks_count_in_their_hour(spark):
+    # Made-up feed in minutes after 23:00 of 1 April: (impression, served) or (impression, click, clicked) per batch.
+    batches = [[(1, 0, None, None), (2, 45, None, None), (9, None, 90, 5)], [(3, 5000, None, None), (2, None, 91, 75), (2, None, 92, 74)],
+               [(9, 4, None, None), (1, None, 93, 31), (3, None, 94, 4999)], []]
+    out = tempfile.mkdtemp(prefix="late-clicks-")
+    load = jobs.click_rate_loader(out)
+
+    def at(minute: str):
+        return F.timestamp_add("MINUTE", F.col(minute), F.lit("2024-04-01 23:00:00").cast("timestamp_ntz"))
+
+    for number, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, "impression_id long, served int, click_id long, clicked int").select(
+            "impression_id", at("served").alias("served_at"), "click_id", at("clicked").alias("clicked_at"))
+        load(batch, number)
+        load(batch, number)  # a replay changes nothing
+    got = jobs.read_ctr_by_hour(spark, out).orderBy("hour_start").collect()
+    assert [(r.hour_start.day, r.hour_start.hour, r.impressions, r.clicked) for r in got] == [(1, 23, 3, 2), (5, 10, 1, 0)]
