@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from playlens.plans import content, engagement, monitoring, plays
+from playlens.sources import play_export
 from playlens.sources.schemas import VIDEO_WATCHED
 from playlens.sources.stored import export_version
+from playlens.sources.tables import task_shares
 
 
 def test_reports_do_not_deduplicate_the_export_again(spark, sf001):
@@ -27,3 +29,17 @@ def test_a_changed_export_is_read_again(spark, odd_dir, tmp_path):
     rows.write.mode("append").parquet(export)
     assert export_version(spark, export) != version
     assert plays.plays(spark, str(tmp_path)).count() > first
+
+
+def test_stored_plays_are_dealt_once_and_in_shares_that_grow_with_the_export(spark, sf001, tmp_path, monkeypatch):
+    export = f"{sf001}/video_watched.parquet"
+    small = task_shares(spark, export, 1 << 30)
+    assert small == spark.sparkContext.defaultParallelism and task_shares(spark, export, 1 << 14) > 2 * small
+
+    monkeypatch.setattr(play_export, "SORTED_SHARE", 1 << 14)
+    spark.read.parquet(export).write.parquet(f"{tmp_path}/video_watched.parquet")
+    stored = plays.plays(spark, str(tmp_path))
+    assert len(stored.inputFiles()) > 2 * small
+    dates = [r.event_date for r in spark.read.parquet(stored.inputFiles()[0]).select("event_date").collect()]
+    assert dates == sorted(dates, key=lambda d: (d is not None, d))
+    assert plays.cleaned_plays(spark, str(tmp_path)).count() == stored.count()
