@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from playlens.plans import content, engagement, monitoring, plays
 from playlens.sources import play_export
 from playlens.sources.schemas import VIDEO_WATCHED
@@ -43,3 +45,10 @@ def test_stored_plays_are_dealt_once_and_in_shares_that_grow_with_the_export(spa
     dates = [r.event_date for r in spark.read.parquet(stored.inputFiles()[0]).select("event_date").collect()]
     assert dates == sorted(dates, key=lambda d: (d is not None, d))
     assert plays.cleaned_plays(spark, str(tmp_path)).count() == stored.count()
+
+
+def test_cleaned_plays_lie_as_the_typed_ones_do(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/video_watched.parquet").write.parquet(f"{tmp_path}/video_watched.parquet")
+    typed, cleaned = [f(spark, str(tmp_path)).select("event_id", F.input_file_name().alias(name))
+                      for f, name in ((plays.plays, "typed"), (plays.cleaned_plays, "cleaned"))]
+    assert typed.join(cleaned, "event_id").select("typed", "cleaned").distinct().count() == typed.select("typed").distinct().count()
