@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+
 from playlens.operators import backtest
+from playlens.operators import models as learned
 from playlens.plans import models
 from tests.oracle import duckdb_result
 
@@ -45,3 +48,18 @@ def test_counts_and_popular_hits_match_sql(spark, sf001):
     want = duckdb_result(models.POPULAR_BACKTEST_SQL, sf001)
     assert found[want.columns].iloc[0].to_dict() == want.iloc[0].to_dict()
     assert 0 < found.model_hits[0] <= found.relevant[0]
+
+
+def test_each_user_gets_the_best_unseen_items_and_no_more(spark, monkeypatch):
+    rows = [(u, i, 1.0 + (u * i) % 5) for u in range(12) for i in range(90) if (u + i) % 3 or u == 5]
+    data = spark.createDataFrame(rows, "u int, i int, strength double")
+    model, allowed = learned.fit_als(data), {i for i in range(90) if i % 7}
+    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    for block, blocks in ((1000, 1), (40, 3)):
+        monkeypatch.setattr(learned, "ITEM_BLOCK", block)
+        found = learned.best_unseen(model, data.select("u").distinct(), data, spark.createDataFrame([(i,) for i in allowed], "i int"), 4).collect()
+        assert {r.u for r in found} == set(range(12)) - {5} and len(found) <= 11 * 4 * blocks
+        for u in set(range(12)) - {5}:
+            want = sorted((float(users[u] @ items[i]) for i in allowed - {i for v, i, _ in rows if v == u}), reverse=True)[:4]
+            assert np.allclose(sorted((r.score for r in found if r.u == u), reverse=True)[:4], want, atol=1e-5)
