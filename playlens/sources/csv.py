@@ -2,8 +2,8 @@
 
 Every field is read as text first, so that no value is lost while its type is
 checked. Header names match the declared columns whatever their case and order.
-Quoted fields may hold line breaks, so a file is read by one task: exports
-should come as many files of moderate size.
+Large files are read by many tasks, unless quoted fields hold line breaks: then
+each file is read by one, and exports should come as many files of moderate size.
 """
 
 from __future__ import annotations
@@ -21,9 +21,16 @@ _WHOLE_NUMBER = r"^[+-]?\d+$"
 _NUMBER = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))$"
 
 
+def has_broken_rows(spark: SparkSession, path: str) -> bool:
+    """Whether a row may go on in the next line: a line has an odd number of quotes, or only white space."""
+    line = F.col("value")
+    odd = F.length(F.translate(line, '"', "")) % 2 != F.length(line) % 2
+    return not spark.read.text(path).where(odd | line.rlike(r"^\s+$")).isEmpty()
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Comma-separated files with a header, every column as text, unchanged."""
-    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", has_broken_rows(spark, path))
             .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
 
 

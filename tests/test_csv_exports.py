@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from playlens.plans import exports
-from playlens.sources.csv import csv_scan
+from playlens.sources.csv import csv_scan, read_csv_text
 from playlens.sources.schemas import VIDEO_WATCHED
 
 COLUMNS = [f.name.upper() for f in VIDEO_WATCHED.fields]
@@ -48,3 +48,18 @@ def test_types_are_inferred_from_all_rows(spark, tmp_path):
     assert types["EVENT_ID"] == types["USER_AGE"] == "bigint" and types["VIDEO_LENGTH_MIN"] == "double"
     assert types["EVENT_HOUR"] == types["EVENT_DATE"] == types["USER_ID"] == "string"
     assert dict(csv_scan(spark, path).dtypes)["EVENT_ID"] == "bigint"
+
+
+def test_a_large_file_is_read_by_many_tasks_unless_a_row_has_line_breaks(spark, tmp_path):
+    plain = [ROWS["again"] | {"EVENT_ID": str(i), "VIDEO_NAME": 'a "b", c'} for i in range(2000)]
+    one, broken = write(tmp_path / "one.csv", COLUMNS, plain), write(tmp_path / "broken.csv", COLUMNS, [*plain, ROWS["first"]])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    try:
+        for path, titles in ((one, {'a "b", c'}), (broken, {'a "b", c', TITLE})):
+            text = read_csv_text(spark, path)
+            assert text.count() == len(plain) + len(titles) - 1
+            assert {r.VIDEO_NAME for r in text.select("VIDEO_NAME").distinct().collect()} == titles
+            assert (text.rdd.getNumPartitions() > 4) == (path == one)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
