@@ -12,8 +12,12 @@ from playlens.operators import content, kpis, profiling, temporal
 from playlens.operators.cleaning import clean_plays, select_columns
 from playlens.sources import csv, play_export
 from playlens.sources.schemas import VIDEO_WATCHED
+from playlens.sources.tables import task_shares
 from playlens.sources.workspace import run_dir
 
+# Bytes of a CSV export whose rows one task sorts in memory.
+CSV_SHARE = 128 << 20
+
 
 def load_csv_plays(spark: SparkSession, path: str) -> DataFrame:
     """Load a CSV export into a new typed play table and return the table.
@@ -29,7 +33,8 @@ def load_csv_plays(spark: SparkSession, path: str) -> DataFrame:
         play_export.MALFORMED_DATE)
     (rows.where(misfit | C.is_malformed_date("event_date")).select(F.col("_raw").alias("raw"), reason.alias("reason"))
      .write.parquet(f"{out}/quarantine"))
-    play_export.write_play_table(play_export.ingest_play_export(rows.where(~misfit)), f"{out}/plays")
+    partitions = task_shares(spark, path, CSV_SHARE)
+    play_export.write_play_table(play_export.ingest_play_export(rows.where(~misfit), partitions), f"{out}/plays")
     return play_export.read_play_table(spark, f"{out}/plays")
 
 
