@@ -47,13 +47,13 @@ def write_cleaned(loaded: DataFrame, path: str) -> DataFrame:
     """Write the cleaned form of ``loaded`` and return how many values each column missed before cleaning.
 
     The counts are gathered while the table is written, so the plays are read
-    once. They are taken in the tasks that write: each of those counts once,
+    once, and stay in the order of dates in which they are stored. They are taken in the tasks that write: each of those counts once,
     also when tasks are run again.
     """
     counts = Observation()
     missing = [F.count_if(C.is_missing(c, kind)).alias(c) for c, kind in loaded.dtypes]
-    watched = loaded.hint("rebalance", "event_date").observe(counts, F.count(F.lit(1)).alias("_rows"), *missing)
-    clean_plays(watched).sortWithinPartitions("event_date").write.parquet(path)
+    watched = loaded.observe(counts, F.count(F.lit(1)).alias("_rows"), *missing)
+    clean_plays(watched).write.parquet(path)
     found = counts.get
     rows = [(c, found[c], found[c] / found["_rows"] * 100 if found["_rows"] else None) for c in loaded.columns]
     return loaded.sparkSession.createDataFrame(rows, "column_name string, missing long, missing_pct double")
