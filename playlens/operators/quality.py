@@ -19,8 +19,8 @@ CHECKS = ["malformed_date", "missing_date", "missing_hour", "hour_out_of_range",
 def play_validation_report(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rows failing each check (all eight checks, zero when none fail) and their share.
 
-    One shuffle: rows are flagged in the scan stage (the catalogue names are
-    a bounded broadcast), pre-aggregated per event_id, then summed.
+    Rows are flagged and summed in the scan stage (the catalogue names are a
+    bounded broadcast). Only the event ids are shuffled, to count the distinct ones.
     """
     names = catalog.select(F.col("video_name").alias("_cat")).distinct().withColumn("_known", F.lit(True))
     flagged = raw.join(broadcast_if_small(names), raw.video_name == names._cat, "left")
@@ -34,11 +34,11 @@ def play_validation_report(raw: DataFrame, catalog: DataFrame) -> DataFrame:
         "fraction_out_of_range": F.isnan(p) | (p < 0) | (p > 1),
         "unknown_video": F.col("video_name").isNotNull() & F.col("_known").isNull(),
     }
-    per_id = flagged.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("n"), *[F.count_if(F.coalesce(v, F.lit(False))).alias(k) for k, v in flags.items()])
-    one = per_id.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("_rows"),
-                     F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeated_event"),
-                     *[F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in flags])
+    counts = flagged.agg(F.count(F.lit(1)).alias("_rows"),
+                         *[F.count_if(F.coalesce(v, F.lit(False))).alias(k) for k, v in flags.items()])
+    ids = raw.select("event_id").distinct().agg(F.count(F.lit(1)).alias("_ids"))
+    # Both have one row.
+    one = counts.crossJoin(F.broadcast(ids)).withColumn("repeated_event", F.col("_rows") - F.col("_ids"))
     rows = F.array(*[F.struct(F.lit(k).alias("check"), F.col(k).cast("bigint").alias("rows")) for k in CHECKS])
     return (one.select("_rows", F.explode(rows).alias("r")).select("r.*", "_rows")
             .select("check", "rows", F.try_divide(F.col("rows"), F.col("_rows")).cast("double").alias("share")))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from playlens.operators import content, monitoring, quality, recommendations, segments
 from playlens.plans.monitoring import SPLIT_DATE
 from playlens.plans.plays import plays
-from playlens.sources.tables import read_table
+from playlens.sources.play_export import SORTED_SHARE
+from playlens.sources.tables import read_table, table_path, task_shares
 from playlens.sources.workspace import materialize, run_dir
 
 CARD_SCHEMA = ["section", "card", "metric", "value", "label"]
@@ -68,7 +69,10 @@ def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "dashboard_snapshot")
     raw = read_table(spark, tables_dir, "video_watched")
     play_table = plays(spark, tables_dir)
-    events = materialize(read_table(spark, tables_dir, "app_events").dropDuplicates(["event_id"]), f"{out}/events")
+    # Dealt by size first, so that each task can sort its events in memory.
+    partitions = task_shares(spark, table_path(tables_dir, "app_events"), SORTED_SHARE)
+    events = materialize(read_table(spark, tables_dir, "app_events").repartition(partitions, "event_id").dropDuplicates(["event_id"]),
+                         f"{out}/events")
     impressions, clicks, catalog = [materialize(read_table(spark, tables_dir, name), f"{out}/{name}")
                                     for name in ("rec_impressions", "rec_clicks", "class_catalog")]
     cards = dashboard_cards(play_table, events, impressions, clicks, catalog, raw)
