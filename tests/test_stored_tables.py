@@ -8,7 +8,7 @@ from playlens.plans import content, engagement, monitoring, plays
 from playlens.sources import play_export
 from playlens.sources.schemas import VIDEO_WATCHED
 from playlens.sources.stored import export_version
-from playlens.sources.tables import task_shares
+from playlens.sources.tables import file_splits, task_shares
 
 
 def test_reports_do_not_deduplicate_the_export_again(spark, sf001):
@@ -47,6 +47,30 @@ def test_stored_plays_are_dealt_once_and_in_shares_that_grow_with_the_export(spa
     assert plays.cleaned_plays(spark, str(tmp_path)).count() == stored.count()
 
 
+def test_a_task_sorts_a_few_megabytes_of_a_large_export(spark, tmp_path):
+    export = f"{tmp_path}/video_watched.parquet"
+    made = {"event_id": F.col("id"), "received_at": F.lit("2024-05-01 10:00:00")}
+    (spark.range(1_500_000).select(*[(made.get(f.name, F.rand(7) if f.dataType.simpleString() == "double" else F.lit(None)))
+                                     .cast(f.dataType).alias(f.name) for f in VIDEO_WATCHED.fields]).write.parquet(export))
+    size = spark.read.format("binaryFile").load(export).agg(F.sum("length")).first()[0]
+    stored = plays.plays(spark, str(tmp_path))
+    assert stored.count() == 1_500_000 and size > 40 << 20
+    assert size / len(stored.inputFiles()) < 5 << 20
+
+
+def test_files_are_read_in_smaller_splits_inside_the_block_only(spark, tmp_path):
+    spark.range(10, numPartitions=1).write.option("parquet.block.size", 1).parquet(f"{tmp_path}/rows")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def tasks():
+        return spark.read.parquet(f"{tmp_path}/rows").rdd.getNumPartitions()
+
+    whole = tasks()
+    with file_splits(spark, 100):
+        assert tasks() > whole
+    assert tasks() == whole and spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 def test_cleaned_plays_lie_as_the_typed_ones_do(spark, sf001, tmp_path):
     spark.read.parquet(f"{sf001}/video_watched.parquet").write.parquet(f"{tmp_path}/video_watched.parquet")
     typed, cleaned = [f(spark, str(tmp_path)).select("event_id", F.input_file_name().alias(name))
