@@ -50,6 +50,13 @@ def test_counts_and_popular_hits_match_sql(spark, sf001):
     assert 0 < found.model_hits[0] <= found.relevant[0]
 
 
+def test_factors_of_users_are_sent_to_few_blocks_of_items(spark):
+    data = spark.createDataFrame([(u, i, 1.0) for u in range(40) for i in range(40) if (u + i) % 3], "u int, i int, strength double")
+    model = learned.fit_als(data)
+    assert model.itemFactors.rdd.getNumPartitions() <= 4 < model.userFactors.rdd.getNumPartitions()
+    assert model.itemFactors.count() == model.userFactors.count() == 40
+
+
 def test_each_user_gets_the_best_unseen_items_and_no_more(spark, monkeypatch):
     rows = [(u, i, 1.0 + (u * i) % 5) for u in range(12) for i in range(90) if (u + i) % 3 or u == 5]
     data = spark.createDataFrame(rows, "u int, i int, strength double")
